@@ -68,8 +68,9 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def stored_partitions(spark: SparkSession, path: str, partition_column: str) -> list[int]:
-    """Integer partition values that have a folder, committed or not."""
+def stored_partitions(spark: SparkSession, path: str, partition_column: str,
+                      folders: bool = True) -> list[int]:
+    """Integer partition values that have a folder (or, with ``folders=False``, a file)."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return []
@@ -77,7 +78,7 @@ def stored_partitions(spark: SparkSession, path: str, partition_column: str) ->
     out = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
+        if status.isDirectory() == folders and name.startswith(prefix):
             out.append(int(name[len(prefix):]))
     return sorted(out)
 
@@ -92,7 +93,7 @@ def mark_committed(spark: SparkSession, path: str, partition_column: str, period
 
 
 def committed_periods(spark: SparkSession, path: str, partition_column: str) -> list[int]:
-    return stored_partitions(spark, f"{path}/{COMMIT_DIR}", partition_column)
+    return stored_partitions(spark, f"{path}/{COMMIT_DIR}", partition_column, folders=False)
 
 
 def last_complete_period(

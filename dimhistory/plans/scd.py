@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from dimhistory.operators.scd2 import scd2_backfill, scd2_merge
 from dimhistory.operators.tables import last_complete_period, mark_committed, read_table, write_period
 from dimhistory.plans.facts import season_facts_frame
-from dimhistory.plans.snapshots import build_snapshots
+from dimhistory.plans.snapshots import build_snapshots, store_snapshots
 from dimhistory.session import new_work_dir
 from dimhistory.spec import FIRST_SEASON, LAST_SEASON, PLAYER_SPEC
 
@@ -97,7 +97,5 @@ def players_scd_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """All versions 1996 to 2022 built as the yearly job runs."""
     path = new_work_dir(spark, "players_scd_replay")
     snaps_path = new_work_dir(spark, "players_scd_replay_snapshots")
-    from dimhistory.plans.snapshots import store_snapshots
-
     snaps = store_snapshots(spark, season_facts_frame(spark, source_dir), snaps_path)
     return replay_versions(spark, snaps, path)
