@@ -1,0 +1,32 @@
+"""Tables stored as numbered generations, one per micro-batch."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from dimhistory.operators.tables import committed_periods, mark_committed, table_exists
+
+GEN = "gen"
+
+
+def latest_before(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame | None:
+    """The newest committed generation older than ``batch_id``, or None."""
+    if not table_exists(spark, path):
+        return None
+    done = [g for g in committed_periods(spark, path, GEN) if g < batch_id]
+    if not done:
+        return None
+    return spark.read.schema(schema).parquet(f"{path}/{GEN}={max(done)}")
+
+
+def latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    return latest_before(spark, path, schema, 1 << 62)
+
+
+def write_generation(spark: SparkSession, df: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Writes generation ``batch_id`` (replacing a partial one) and commits it."""
+    target = f"{path}/{GEN}={batch_id}"
+    df.write.mode("overwrite").parquet(target)
+    mark_committed(spark, path, GEN, batch_id)
+    return spark.read.schema(df.schema).parquet(target)
