@@ -1,7 +1,7 @@
 """DuckDB SQL stating what some jobs return, used to test the Spark plans.
 
 Each file is named for the job it checks and may name another job's SQL as
-``{name}``, which :func:`reference_sql` inlines.
+``{name}``, which :func:`expected_sql` inlines.
 """
 
 from __future__ import annotations
@@ -18,6 +18,6 @@ def available() -> list[str]:
     )
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
-    return _PLACEHOLDER.sub(lambda m: reference_sql(m.group(1)), text)
+    return _PLACEHOLDER.sub(lambda m: expected_sql(m.group(1)), text)

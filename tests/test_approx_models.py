@@ -3,7 +3,7 @@
 import bisect
 
 from dimhistory.plans import approx, models
-from dimhistory.plans.sql import reference_sql
+from dimhistory.plans.sql import expected_sql
 
 from tests.conftest import sf_dir
 
@@ -13,7 +13,7 @@ def test_distinct_estimates_within_five_percent(spark, duck):
         got = {(r.league_code, r.season): r.players_estimate
                for r in approx.approx_players_by_league_season(spark, sf_dir(scale)).collect()}
         exact = {(a, b): c for a, b, c in duck(scale).execute(
-            f"SELECT league_code, season, count(DISTINCT player_id) FROM ({reference_sql('season_facts')}) GROUP BY 1, 2"
+            f"SELECT league_code, season, count(DISTINCT player_id) FROM ({expected_sql('season_facts')}) GROUP BY 1, 2"
         ).fetchall()}
         assert got.keys() == exact.keys()
         assert all(abs(got[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
@@ -23,7 +23,7 @@ def test_percentiles_meet_rank_bound(spark, duck):
     for scale in ("sf0.01", "odd"):
         values = {}
         for s, p in duck(scale).execute(
-            f"SELECT season, pts FROM ({reference_sql('season_facts')}) WHERE pts IS NOT NULL"
+            f"SELECT season, pts FROM ({expected_sql('season_facts')}) WHERE pts IS NOT NULL"
         ).fetchall():
             values.setdefault(s, []).append(p)
         rows = approx.approx_pts_quantiles_by_season(spark, sf_dir(scale)).collect()
@@ -37,7 +37,7 @@ def test_percentiles_meet_rank_bound(spark, duck):
 
 
 def test_top_colleges_bounds(spark, duck):
-    snaps = reference_sql("player_snapshots")
+    snaps = expected_sql("player_snapshots")
     counts = dict(duck("sf0.01").execute(
         f"SELECT college, count(*) FROM ({snaps}) WHERE current_season = 2022 AND college IS NOT NULL GROUP BY 1"
     ).fetchall())

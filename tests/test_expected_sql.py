@@ -3,7 +3,7 @@
 import pytest
 
 from dimhistory.plans import dimension, facts, feed, games, integrity, profiles, reports, scd, snapshots
-from dimhistory.plans.sql import available, reference_sql
+from dimhistory.plans.sql import available, expected_sql
 
 from tests.compare import assert_same
 from tests.conftest import sf_dir
@@ -20,6 +20,6 @@ def job(name):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", available())
-def test_job_matches_reference_sql(spark, duck, name, scale):
+def test_job_matches_expected_sql(spark, duck, name, scale):
     df = job(name)(spark, sf_dir(scale))
-    assert_same(df, duck(scale), reference_sql(name), ordered=(name == "season_state_report"))
+    assert_same(df, duck(scale), expected_sql(name), ordered=(name == "season_state_report"))
