@@ -85,3 +85,15 @@ def season_facts(spark: SparkSession, source_dir: str) -> DataFrame:
 def season_fact_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw lines that fail validation, each with the first rule it breaks."""
     return reject_lines(read_source(spark, source_dir, "player_seasons"))
+
+
+def stored_facts_frame(spark: SparkSession, source_dir: str, work: str) -> DataFrame:
+    """Facts written once under ``work`` and read back, for jobs that read them repeatedly.
+
+    A season-by-season job reads the facts once per season; reading them from
+    storage avoids re-deriving them from the raw feed each time and keeps each
+    step's plan short.
+    """
+    path = f"{work}/facts"
+    write_period(season_facts_frame(spark, source_dir), path, "season", sort_by=("player_id",), rebuild=True)
+    return read_table(spark, path, PLAYER_SEASONS_SCHEMA)

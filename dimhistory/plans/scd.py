@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from dimhistory.operators.scd2 import scd2_backfill, scd2_merge
 from dimhistory.operators.tables import last_complete_period, mark_committed, read_table, write_period
-from dimhistory.plans.facts import season_facts_frame
+from dimhistory.plans.facts import season_facts_frame, stored_facts_frame
 from dimhistory.plans.snapshots import build_snapshots, store_snapshots
 from dimhistory.session import new_work_dir
 from dimhistory.spec import FIRST_SEASON, LAST_SEASON, PLAYER_SPEC
@@ -64,8 +64,9 @@ def merge_season(spark: SparkSession, snapshots: DataFrame, path: str, version:
 
 def scd_2021_and_2022(spark: SparkSession, source_dir: str, name: str):
     """Stores backfill version 2021, merges 2022 into it; returns both versions and the snapshots."""
-    path = new_work_dir(spark, name)
-    snaps = build_snapshots(season_facts_frame(spark, source_dir))
+    work = new_work_dir(spark, name)
+    path = f"{work}/scd"
+    snaps = build_snapshots(stored_facts_frame(spark, source_dir, work))
     v2021 = store_version(spark, backfill(snaps, LAST_SEASON - 1), path, LAST_SEASON - 1)
     v2022 = merge_season(spark, snaps, path, LAST_SEASON)
     return v2021, v2022, snaps

@@ -25,7 +25,7 @@ from dimhistory.operators.tables import (
     stored_partitions,
     write_period,
 )
-from dimhistory.plans.facts import season_facts_frame
+from dimhistory.plans.facts import season_facts_frame, stored_facts_frame
 from dimhistory.session import new_work_dir
 from dimhistory.sources import PLAYER_SEASONS_SCHEMA
 from dimhistory.spec import FIRST_SEASON, LAST_SEASON, PLAYER_SPEC
@@ -111,8 +111,9 @@ def resume_load(spark: SparkSession, facts: DataFrame, path: str,
 
 def player_snapshot_step(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loads 2022 from the stored 2021 snapshot and the 2022 facts; returns the 2022 rows."""
-    path = new_work_dir(spark, "player_snapshot_step")
-    facts = season_facts_frame(spark, source_dir)
+    work = new_work_dir(spark, "player_snapshot_step")
+    path = f"{work}/snapshots"
+    facts = stored_facts_frame(spark, source_dir, work)
     store_snapshots(spark, facts, path, FIRST_SEASON, LAST_SEASON - 1)
     load_season(spark, facts, path, LAST_SEASON)
     return read_snapshots(spark, path, [LAST_SEASON])
@@ -120,7 +121,8 @@ def player_snapshot_step(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def player_snapshots_yearly_loop(spark: SparkSession, source_dir: str) -> DataFrame:
     """Season-by-season load from an empty table, each step reading the stored season before."""
-    path = new_work_dir(spark, "player_snapshots_yearly_loop")
-    facts = season_facts_frame(spark, source_dir)
+    work = new_work_dir(spark, "player_snapshots_yearly_loop")
+    path = f"{work}/snapshots"
+    facts = stored_facts_frame(spark, source_dir, work)
     load_seasons(spark, facts, path, FIRST_SEASON, LAST_SEASON)
     return read_snapshots(spark, path)
