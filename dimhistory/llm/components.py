@@ -1,0 +1,47 @@
+"""Connected components of a link table, with alternating star contractions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Columns ``node, root``: every linked node with the smallest node that it reaches.
+
+    ``links`` has two long columns ``a, b``. Each pass hangs neighbours on the smallest
+    node around them, first upwards, then downwards, so the paths shorten quickly and
+    the table never outgrows the links. Passes are cut by reliable checkpoints, and only
+    a count and a checksum come back between them. Nodes without links get no row.
+    """
+    edges = (
+        links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+        .where("u <> v").distinct().checkpoint()
+    )
+    seen = _state(edges)
+    while True:
+        edges = _small_star(_large_star(edges)).checkpoint()
+        now = _state(edges)
+        if now == seen:
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).union(
+                edges.select("v", "v").distinct()
+            )
+        seen = now
+
+
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first())
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Links every larger neighbour of a node to the smallest node of its neighbourhood."""
+    both = edges.union(edges.select("v", "u"))
+    least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+    return both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Links a node and its smaller neighbours to the smallest of them."""
+    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    moved = edges.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.union(least).distinct()
