@@ -17,8 +17,8 @@ MAX_EDITS = 2
 MIN_CHARS = 20
 #: A document that would keep a smaller share of its characters is a copy as a whole.
 MIN_LEFT = 0.5
-#: So many candidate lines are sent to every executor at most (16 bytes each); more are joined by shuffle.
-BROADCAST_LINES = 1_000_000
+#: So many shared keys are sent to every executor at most (8 bytes each); more are joined by shuffle.
+BROADCAST_KEYS = 1_000_000
 
 
 def _segment(n: Column, number: int, edits: int) -> tuple[Column, Column]:
@@ -55,20 +55,21 @@ def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return lines.where(F.length("line") >= MIN_CHARS).withColumns({"h": F.xxhash64("line"), "g": F.xxhash64(F.lit(1), "line")})
 
 
-def _near_repeats(lines: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
-    """Hashes ``h, g`` of the distinct lines within ``edits`` edits of a line that comes earlier."""
-    entries = distinct.select("h", F.explode(entry_keys(F.col("line"), edits)).alias("key"))
-    probes = distinct.select("h", F.explode(probe_keys(F.col("line"), edits)).alias("key"))
-    meets = (F.col("e.key") == F.col("p.key")) & (F.col("e.h") != F.col("p.h"))
-    entries = entries.alias("e").join(probes.alias("p"), meets, "left_semi").checkpoint()
-    probes = probes.alias("p").join(entries.alias("e"), meets, "left_semi").checkpoint()
-    # Only lines that meet another one need their text again.
-    wanted = entries.select("h").union(probes.select("h")).distinct().checkpoint()
-    if wanted.count() <= BROADCAST_LINES:
-        wanted = F.broadcast(wanted)
-    texts = lines.join(wanted, "h", "left_semi").groupBy("h", "g", "line").agg(F.min(F.struct("doc_id", "pos")).alias("first")).checkpoint()
+def _near_repeats(lines: DataFrame, edits: int) -> DataFrame:
+    """Hashes ``h, g`` of the lines within ``edits`` edits of a different line that comes earlier."""
+    # A line's probes include its own entries, so a key of two different lines shows up here.
+    probes = lines.select("h", F.explode(probe_keys(F.col("line"), edits)).alias("key"))
+    shared = probes.groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low <> high").select("key").checkpoint()
+    if shared.count() <= BROADCAST_KEYS:
+        shared = F.broadcast(shared)
+    tag = lambda keys, probe: F.transform(keys, lambda key: F.struct(key.alias("key"), F.lit(probe).alias("probe")))
+    keys = F.concat(tag(entry_keys(F.col("line"), edits), False), tag(probe_keys(F.col("line"), edits), True))
+    found = (
+        lines.select("doc_id", "pos", "h", "g", "line", F.explode(keys).alias("k")).select("*", "k.*").join(shared, "key", "left_semi")
+        .groupBy("key", "probe", "h", "g", "line").agg(F.min(F.struct("doc_id", "pos")).alias("first")).checkpoint()
+    )
     close = (F.col("e.key") == F.col("p.key")) & (F.col("e.line") != F.col("p.line")) & (F.levenshtein(F.col("e.line"), F.col("p.line"), edits) >= 0)
-    pairs = entries.join(texts, "h").alias("e").join(probes.join(texts, "h").alias("p"), close)
+    pairs = found.where("not probe").alias("e").join(found.where("probe").alias("p"), close)
     later = F.when(F.col("e.first") > F.col("p.first"), F.struct("e.h", "e.g")).otherwise(F.struct("p.h", "p.g"))
     return pairs.select(later.alias("later")).distinct().select("later.*")
 
@@ -80,12 +81,11 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     document id and position. Documents without such lines get no row.
     """
     lines = _lines(docs, doc_id, text)
-    distinct = lines.groupBy("line").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count("*").alias("n"), F.min("h").alias("h"), F.min("g").alias("g"))
-    near = _near_repeats(lines, distinct, edits).withColumn("first", F.lit(None).cast("struct<doc_id: bigint, pos: int>"))
+    exact = lines.groupBy("h", "g").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    near = _near_repeats(lines, edits).withColumns({"first": F.lit(None), "n": F.lit(0)})
     # A near repeat goes wherever it stands, an exact one everywhere but at its first place.
-    gone = distinct.where("n > 1").select("h", "g", F.col("first").cast("struct<doc_id: bigint, pos: int>").alias("first")).union(near.select("h", "g", "first"))
-    gone = gone.groupBy("h", "g").agg(F.min(F.col("first").isNotNull()).alias("stays_once"), F.max("first").alias("first")).checkpoint()
-    places = lines.drop("line").join(gone, ["h", "g"]).where("not stays_once or doc_id <> first.doc_id or pos <> first.pos")
+    gone = exact.union(near).groupBy("h", "g").agg(F.min("n").alias("n"), F.max("first").alias("first")).checkpoint()
+    places = lines.drop("line").join(gone, ["h", "g"]).where("n = 0 or doc_id <> first.doc_id or pos <> first.pos")
     return places.groupBy("doc_id").agg(F.array_sort(F.collect_list("pos")).alias("removed"))
 
 
