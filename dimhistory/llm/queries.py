@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from dimhistory.llm.byte_pairs import Tokenizer
 from dimhistory.llm.decontaminate import find_benchmark_passages
+from dimhistory.llm.html_extract import extract_main_text
+from dimhistory.llm.language_id import identify, learn_dictionaries
 from dimhistory.llm.line_dedup import dedup_lines
 from dimhistory.llm.quality_rules import judge
 from dimhistory.llm.simhash_dedup import near_duplicate_groups
+from dimhistory.llm.suffix_dedup import remove_repeated_strings
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -64,3 +67,26 @@ def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's text without the lines that repeat earlier ones."""
     return dedup_lines(table(spark, source_dir, "documents")).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones.
+
+    ``held_out`` marks the quarter that wasn't learned from, to measure accuracy on.
+    """
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    docs = table(spark, source_dir, "documents")
+    found = docs.select("doc_id", held_out.alias("held_out"), identify("text", learn_dictionaries(docs.where(~held_out))).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.sure")
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(table(spark, source_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document goes with repeated strings, and a digest of what stays."""
+    cut = remove_repeated_strings(table(spark, source_dir, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
+    return cut.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
