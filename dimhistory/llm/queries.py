@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimhistory.llm.byte_pairs import Tokenizer
@@ -15,6 +15,7 @@ from dimhistory.llm.decontaminate import find_benchmark_passages
 from dimhistory.llm.html_extract import extract_main_text
 from dimhistory.llm.language_id import identify, learn_dictionaries
 from dimhistory.llm.line_dedup import dedup_lines
+from dimhistory.llm.personal_data import PATTERNS, find_personal_data
 from dimhistory.llm.quality_rules import judge
 from dimhistory.llm.simhash_dedup import near_duplicate_groups
 from dimhistory.llm.suffix_dedup import remove_repeated_strings
@@ -90,3 +91,19 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     cut = remove_repeated_strings(table(spark, source_dir, "documents"))
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
     return cut.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts and places of the personal data in every document, as ``kind:start:end``."""
+    found = find_personal_data(table(spark, source_dir, "documents"))
+
+    def named(kind: str) -> Column:
+        return F.transform(kind, lambda span: F.concat_ws(":", F.lit(kind), span["start"], span["end"]))
+
+    def places(*kinds: str) -> Column:
+        return F.array_join(F.concat(*map(named, kinds)), ",")
+
+    return found.select(
+        "doc_id", *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(places(*PATTERNS), 256).alias("base_sha256"), places(*PATTERNS, "secret").alias("spans"),
+    )
