@@ -31,22 +31,21 @@ def _key(line: Column, n: Column, number: int, start: Column, length: Column) ->
     return F.xxhash64(F.lit(number), n, F.substring(line, (start + 1).cast("int"), length.cast("int")))
 
 
-def entry_keys(line: Column, edits: int = MAX_EDITS) -> Column:
-    """A key for each segment of a line."""
-    n = F.length(line)
-    return F.array(*(_key(line, n, i, *_segment(n, i, edits)) for i in range(edits + 1)))
+def keys_of(line: Column, edits: int = MAX_EDITS) -> tuple[list[Column], list[int]]:
+    """Keys of the substrings that can be a segment of a line that is as long or up to ``edits`` shorter.
 
-
-def probe_keys(line: Column, edits: int = MAX_EDITS) -> Column:
-    """Keys of the substrings that can be a segment of a line that is as long or up to ``edits`` shorter."""
-    keys = []
+    Also the positions of the keys that are the line's own segments.
+    """
+    keys, own = [], []
     for less in range(edits + 1):
         n = F.length(line) - less
         for i in range(edits + 1):
             start, length = _segment(n, i, edits)
-            first, last = max(-i, less - (edits - i)), min(i, less + edits - i)
-            keys += [_key(line, n, i, start + shift, length) for shift in range(first, last + 1)]
-    return F.array(*keys)
+            for shift in range(max(-i, less - (edits - i)), min(i, less + edits - i) + 1):
+                if less == shift == 0:
+                    own.append(len(keys))
+                keys.append(_key(line, n, i, start + shift, length))
+    return keys, own
 
 
 def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -57,19 +56,16 @@ def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 def _near_repeats(lines: DataFrame, edits: int) -> DataFrame:
     """Hashes ``h, g`` of the lines within ``edits`` edits of a different line that comes earlier."""
-    # A line's probes include its own entries, so a key of two different lines shows up here.
-    probes = lines.select("h", F.explode(probe_keys(F.col("line"), edits)).alias("key"))
-    shared = probes.groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low <> high").select("key").checkpoint()
+    keys, own = keys_of(F.col("line"), edits)
+    shared = lines.select("h", F.explode(F.array(*keys)).alias("key")).groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low <> high").select("key").checkpoint()
     if shared.count() <= BROADCAST_KEYS:
         shared = F.broadcast(shared)
-    tag = lambda keys, probe: F.transform(keys, lambda key: F.struct(key.alias("key"), F.lit(probe).alias("probe")))
-    keys = F.concat(tag(entry_keys(F.col("line"), edits), False), tag(probe_keys(F.col("line"), edits), True))
     found = (
-        lines.select("doc_id", "pos", "h", "g", "line", F.explode(keys).alias("k")).select("*", "k.*").join(shared, "key", "left_semi")
-        .groupBy("key", "probe", "h", "g", "line").agg(F.min(F.struct("doc_id", "pos")).alias("first")).checkpoint()
+        lines.select("doc_id", "pos", "h", "g", "line", F.posexplode(F.array(*keys)).alias("number", "key")).join(shared, "key", "left_semi")
+        .groupBy("key", F.col("number").isin(own).alias("own"), "h", "g", "line").agg(F.min(F.struct("doc_id", "pos")).alias("first")).checkpoint()
     )
     close = (F.col("e.key") == F.col("p.key")) & (F.col("e.line") != F.col("p.line")) & (F.levenshtein(F.col("e.line"), F.col("p.line"), edits) >= 0)
-    pairs = found.where("not probe").alias("e").join(found.where("probe").alias("p"), close)
+    pairs = found.where("own").alias("e").join(found.alias("p"), close)
     later = F.when(F.col("e.first") > F.col("p.first"), F.struct("e.h", "e.g")).otherwise(F.struct("p.h", "p.g"))
     return pairs.select(later.alias("later")).distinct().select("later.*")
 
