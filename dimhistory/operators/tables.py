@@ -1,13 +1,15 @@
 """Stored tables: Parquet partitioned by period, replaced a period at a time.
 
 Plain Parquet has no transactions, so a period counts as stored only once a
-commit marker for it exists under ``<table>/_committed/``. Spark's readers skip
-folders whose names start with an underscore, so markers never show up as rows.
+commit marker for it exists under ``<table>/_committed/``. A marker with content
+says that the period is being written. Spark's readers skip folders whose names
+start with an underscore, so markers never show up as rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_DIR = "_committed"
@@ -78,18 +80,46 @@ def stored_partitions(spark: SparkSession, path: str, partition_column: str,
     out = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if status.isDirectory() == folders and name.startswith(prefix):
+        if status.isDirectory() == folders and name.startswith(prefix) and (folders or status.getLen() == 0):
             out.append(int(name[len(prefix):]))
     return sorted(out)
 
 
 def mark_committed(spark: SparkSession, path: str, partition_column: str, period: int) -> None:
     """Records that ``period`` of the table at ``path`` is completely written."""
+    _marker(spark, path, partition_column, period, "")
+
+
+def mark_writing(spark: SparkSession, path: str, partition_column: str, period: int) -> None:
+    """Records that ``period`` is about to be rewritten, so a crash midway can't pass as complete."""
+    _marker(spark, path, partition_column, period, "writing")
+
+
+def _marker(spark: SparkSession, path: str, partition_column: str, period: int, content: str) -> None:
     fs, _ = _fs(spark, path)
     marker = spark._jvm.org.apache.hadoop.fs.Path(
         f"{path}/{COMMIT_DIR}/{partition_column}={int(period)}"
     )
-    fs.create(marker, True).close()
+    out = fs.create(marker, True)
+    out.writeBytes(content)
+    out.close()
+
+
+def replace_period(
+    spark: SparkSession, df: DataFrame, path: str, partition_column: str, period: int,
+    sort_by: tuple[str, ...] | list[str] = (),
+) -> None:
+    """Replaces one period by the rows of ``df``, all of that period, and commits it.
+
+    A period without rows is committed without a folder. If the table already holds rows
+    of it, that is an error: the overwrite would silently keep them.
+    """
+    mark_writing(spark, path, partition_column, period)
+    rows = Observation()
+    write_period(df.observe(rows, F.count(F.lit(1)).alias("n")), path, partition_column, sort_by)
+    if not rows.get["n"] and period in stored_partitions(spark, path, partition_column):
+        raise RuntimeError(f"{partition_column} {period} has rows in {path}, but its new content is empty")
+    mark_committed(spark, path, partition_column, period)
 
 
 def committed_periods(spark: SparkSession, path: str, partition_column: str) -> list[int]:

@@ -28,7 +28,7 @@ from dimhistory.operators.scd2 import (
     scd2_unchanged,
 )
 from dimhistory.plans.facts import season_facts_frame
-from dimhistory.plans.scd import TRACKED, backfill
+from dimhistory.plans.scd import TRACKED, backfill, scd_2021_and_2022
 from dimhistory.plans.snapshots import SNAPSHOT_COLUMNS, build_snapshots, snapshot_of
 from dimhistory.spec import FIRST_SEASON, LAST_SEASON, PLAYER_SPEC, SCORING_TIERS
 
@@ -173,20 +173,15 @@ def scd_expand_to_seasons(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def scd_version_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows found in only one of versions 2021 and 2022 (NULL equal to NULL)."""
-    snaps = build_snapshots(season_facts_frame(spark, source_dir))
-    v2021 = backfill(snaps, LAST_SEASON - 1)
-    v2022 = scd2_merge(v2021, snaps, PLAYER_SPEC, TRACKED, LAST_SEASON)
+    v2021, v2022, _ = scd_2021_and_2022(spark, source_dir, "scd_version_diff")
     cols = ["player_id", "scoring_class", "isactive", "start_season", "end_season"]
-    a = v2021.select(*cols)
-    b = v2022.select(*cols)
-
-    def only_in(x, y):
-        cond = [x[c].eqNullSafe(y[c]) for c in cols]
-        return x.join(y, cond, "left_anti")
-
-    removed = only_in(a, b).select(F.lit("removed").alias("change"), *cols)
-    added = only_in(b, a).select(F.lit("added").alias("change"), *cols)
-    return removed.unionByName(added)
+    both = v2021.select(*cols, F.lit(1).alias("old"), F.lit(0).alias("new")).union(
+        v2022.select(*cols, F.lit(0).alias("old"), F.lit(1).alias("new"))
+    )
+    # Runs are unique within a version, so a run of one version only counts there alone.
+    counted = both.groupBy(*cols).agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+    change = F.when(F.col("new") == 0, "removed").when(F.col("old") == 0, "added")
+    return counted.where("old = 0 or new = 0").select(change.alias("change"), *cols)
 
 
 def players_scd_attributes(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -75,9 +75,9 @@ def store_facts(spark: SparkSession, raw: DataFrame, facts_path: str, rejects_pa
     return read_table(spark, facts_path, PLAYER_SEASONS_SCHEMA)
 
 
-def season_facts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Validates, cleans and deduplicates the raw feed; stores facts and rejects."""
-    work = new_work_dir(spark, "season_facts")
+def season_facts(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """Validates, cleans and deduplicates the raw feed; stores facts and rejects under ``path``, replacing both."""
+    work = path or new_work_dir(spark, "season_facts")
     raw = read_source(spark, source_dir, "player_seasons")
     return store_facts(spark, raw, f"{work}/facts", f"{work}/rejects")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dimhistory.operators.tables import read_table, write_period
 from dimhistory.plans.facts import season_facts_frame
 from dimhistory.session import new_work_dir
+from dimhistory.plans.scd import scd_2021_and_2022
 from dimhistory.sources import GAME_LOGS_SCHEMA, read_source
 
 # A line is too late when it arrives more than this many seconds after the event.
@@ -95,3 +96,16 @@ def team_game_points(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count_distinct("player_id").alias("players"),
         F.coalesce(F.sum(F.col("pts").cast("bigint")), F.lit(0).cast("bigint")).alias("points"),
     )
+
+
+def lines_with_state(lines: DataFrame, scd: DataFrame) -> DataFrame:
+    """Each line with the player's class and active flag at its season; NULL where no run covers it."""
+    runs = scd.select(F.col("player_id").alias("_player"), "scoring_class", "isactive", "start_season", "end_season")
+    at = (F.col("player_id") == F.col("_player")) & F.col("season").between(F.col("start_season"), F.col("end_season"))
+    return lines.join(runs, at, "left").select(*lines.columns, "scoring_class", "isactive")
+
+
+def scd_point_in_time_join(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every box-score line with the player's scoring class and active flag at its season."""
+    _, scd, _ = scd_2021_and_2022(spark, source_dir, "scd_point_in_time_join")
+    return lines_with_state(game_lines_frame(spark, source_dir), scd)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimhistory.operators.checks import scd_violations, snapshot_violations
+from dimhistory.operators.checks import domain_violations, scd_violations, snapshot_violations
 from dimhistory.plans.facts import season_facts_frame
 from dimhistory.plans.scd import TRACKED, scd_2021_and_2022
 from dimhistory.plans.snapshots import store_snapshots
 from dimhistory.session import new_work_dir
-from dimhistory.spec import LAST_SEASON, PLAYER_SPEC
+from dimhistory.spec import CLASSES, LAST_SEASON, PLAYER_SPEC
 
 
 def check_version(scd: DataFrame) -> DataFrame:
@@ -20,6 +20,11 @@ def check_snapshots(snapshots: DataFrame, last: int = LAST_SEASON) -> DataFrame:
     return snapshot_violations(snapshots, PLAYER_SPEC, last)
 
 
+def scoring_class_violations(snapshots: DataFrame) -> DataFrame:
+    """Snapshot rows whose scoring class is not one of the allowed labels; NULL is no violation."""
+    return domain_violations(snapshots, "scoring_class", CLASSES).select("player_id", "current_season", "scoring_class")
+
+
 def scd_integrity_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Problems of stored version 2022 (merged from stored 2021); none when correct."""
     _, v2022, _ = scd_2021_and_2022(spark, source_dir, "scd_integrity")

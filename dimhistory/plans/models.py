@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from dimhistory.plans.facts import season_facts_frame
 from dimhistory.plans.snapshots import build_snapshots, snapshot_of
-from dimhistory.spec import LAST_SEASON
+from dimhistory.session import new_work_dir
+from dimhistory.spec import CLASSES, LAST_SEASON
 
-CLASSES = ["star", "good", "average", "bad"]
 FEATURES = [
     "seasons_played", "career_span", "active_share", "years_since_last_played", "isactive_num",
     "last_pts", "last_gp", "last_reb", "last_ast", "mean_pts", "max_pts", "recent_pts", "pts_trend",
@@ -72,6 +72,13 @@ def next_season_examples(snapshots: DataFrame) -> DataFrame:
     ).where(F.col("next_class").isNotNull())
 
 
+def stored_examples(spark: SparkSession, snapshots: DataFrame) -> DataFrame:
+    """The examples, written once, since every stage of a fit reads them again."""
+    path = new_work_dir(spark, "examples")
+    next_season_examples(snapshots).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _assembler():
     return VectorAssembler(inputCols=FEATURES, outputCol="raw_features")
 
@@ -97,7 +104,7 @@ def class_model(examples: DataFrame):
 
 def holdout_scores(spark: SparkSession, source_dir: str) -> dict:
     """Accuracy on seasons held out from training: AUC for activity, accuracy for class."""
-    examples = next_season_examples(build_snapshots(season_facts_frame(spark, source_dir)))
+    examples = stored_examples(spark, build_snapshots(season_facts_frame(spark, source_dir)))
     train = examples.where(F.col("current_season") < HOLDOUT_FROM)
     test = examples.where(F.col("current_season") >= HOLDOUT_FROM)
     act = active_model(train).transform(test.where(F.col("isactive")).withColumn(
@@ -112,7 +119,7 @@ def holdout_scores(spark: SparkSession, source_dir: str) -> dict:
 def next_season_active_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trains on every season with a known next season; scores the players active in 2022."""
     snaps = build_snapshots(season_facts_frame(spark, source_dir))
-    model = active_model(next_season_examples(snaps))
+    model = active_model(stored_examples(spark, snaps))
     now = history_features(snaps.where((F.col("current_season") == LAST_SEASON) & F.col("isactive")))
     scored = model.transform(now)
     p = vector_to_array("probability")[1]
@@ -123,7 +130,7 @@ def next_season_active_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def next_season_class_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trains on every season pair; predicts each 2022 player's scoring class for 2023."""
     snaps = build_snapshots(season_facts_frame(spark, source_dir))
-    model = class_model(next_season_examples(snaps))
+    model = class_model(stored_examples(spark, snaps))
     labels = model.stages[0].labelsArray[0]
     now = history_features(snaps.where(F.col("current_season") == LAST_SEASON))
     scored = model.transform(now)
@@ -133,16 +140,25 @@ def next_season_class_model(spark: SparkSession, source_dir: str) -> DataFrame:
                          F.array_max(vector_to_array("probability")).alias("confidence"))
 
 
+def _part_mean(pts, n, part: int, parts: int):
+    """Mean of an array over one of ``parts`` equal parts of its length ``n``."""
+    share = lambda i: F.greatest(
+        F.lit(0.0), F.least((i + 1) / n, F.lit((part + 1) / parts)) - F.greatest(i / n, F.lit(part / parts)))
+    return parts * F.aggregate(F.transform(pts, lambda p, i: p * share(i)), F.lit(0.0), lambda a, x: a + x)
+
+
 def career_shape(snapshot: DataFrame, points: int = 5) -> DataFrame:
-    """Points per game at evenly spaced positions of the whole career, scaled by its peak."""
+    """Mean points per game of equal parts of the whole career, scaled by its peak.
+
+    A season that lies across two parts counts in both by its share, so every season counts.
+    """
     h = F.col("season_stats")
     n = F.size(h)
     pts = F.transform(h, lambda e: F.coalesce(e["pts"].cast("double"), F.lit(0.0)))
     peak = F.greatest(F.array_max(pts), F.lit(1e-9))
     cols = []
     for k in range(points):
-        idx = (F.round((n - 1) * F.lit(k / (points - 1))) + 1).cast("int")
-        cols.append((F.element_at(pts, idx) / peak).alias(f"shape_{k}"))
+        cols.append((_part_mean(pts, n, k, points) / peak).alias(f"shape_{k}"))
     peak_pos = ((F.array_position(pts, F.array_max(pts)) - 1) / F.greatest(n - 1, F.lit(1))).alias("peak_position")
     length = F.log1p(n.cast("double")).alias("career_length")
     return snapshot.select("player_id", n.alias("seasons_played"), F.array_max(pts).alias("peak_pts"),

@@ -6,6 +6,8 @@ tombstones, so a change older than a delete cannot bring the player back.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -101,11 +103,9 @@ def profile_versions(changes: DataFrame) -> DataFrame:
     prev_image = [F.lag(x).over(w) for x in IMAGE]
     is_delete = F.col("op") == F.lit("D")
     opens = (~is_delete) & (prev_op.isNull() | (prev_op == F.lit("D")) | differs([F.col(x) for x in IMAGE], prev_image))
-    flagged = c.withColumn("_opens", opens).withColumn("_closes", is_delete | F.col("_opens"))
-    after = w.rowsBetween(1, Window.unboundedFollowing)
-    ends = flagged.withColumn(
-        "valid_to", F.min(F.when(F.col("_closes"), F.col("updated_at"))).over(after)
-    )
+    # Only these changes end a version, so the next of them does.
+    flagged = c.withColumn("_opens", opens).where(is_delete | F.col("_opens"))
+    ends = flagged.withColumn("valid_to", F.lead("updated_at").over(w))
     v = ends.where(F.col("_opens")).select(
         "player_id", *IMAGE, F.col("updated_at").alias("valid_from"), "valid_to"
     )
@@ -118,6 +118,17 @@ def profile_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile_versions(read_source(spark, source_dir, "player_profiles"))
 
 
+def versions_at(history: DataFrame, at: datetime.datetime) -> DataFrame:
+    """The version of each player's profile that was valid at a moment; a change made then already counts."""
+    valid = (F.col("valid_from") <= F.lit(at)) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(at)))
+    return history.where(valid).select("player_id", *IMAGE, "valid_from")
+
+
+def profile_scd_as_of(spark: SparkSession, source_dir: str, at: datetime.datetime = datetime.datetime(2015, 7, 1)) -> DataFrame:
+    """Each player's profile as it stood at a moment; players not yet recorded or deleted by then have no row."""
+    return versions_at(profile_history(spark, source_dir), at)
+
+
 def duplicate_player_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of player ids whose current profiles share a normalised name and birth date.
 

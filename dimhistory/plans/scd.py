@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimhistory.operators.scd2 import scd2_backfill, scd2_merge
-from dimhistory.operators.tables import last_complete_period, mark_committed, read_table, write_period
+from dimhistory.operators.tables import last_complete_period, read_table, replace_period
 from dimhistory.plans.facts import season_facts_frame, stored_facts_frame
-from dimhistory.plans.snapshots import build_snapshots, store_snapshots
+from dimhistory.plans.snapshots import build_snapshots, snapshot_of, store_snapshots
 from dimhistory.session import new_work_dir
 from dimhistory.spec import FIRST_SEASON, LAST_SEASON, PLAYER_SPEC
 
@@ -43,8 +43,7 @@ def read_versions(spark: SparkSession, path: str, versions: list[int] | None = N
 
 def store_version(spark: SparkSession, scd: DataFrame, path: str, version: int) -> DataFrame:
     """Writes one version as its own partition and commits it; other versions stay."""
-    write_period(scd.select(*SCD_COLUMNS), path, VERSION, sort_by=("player_id", "start_season"))
-    mark_committed(spark, path, VERSION, version)
+    replace_period(spark, scd.select(*SCD_COLUMNS), path, VERSION, version, sort_by=("player_id", "start_season"))
     return read_versions(spark, path, [version])
 
 
@@ -63,13 +62,14 @@ def merge_season(spark: SparkSession, snapshots: DataFrame, path: str, version:
 
 
 def scd_2021_and_2022(spark: SparkSession, source_dir: str, name: str):
-    """Stores backfill version 2021, merges 2022 into it; returns both versions and the snapshots."""
+    """Stores backfill version 2021, merges the 2022 snapshot into it; returns both versions and that snapshot."""
     work = new_work_dir(spark, name)
     path = f"{work}/scd"
-    snaps = build_snapshots(stored_facts_frame(spark, source_dir, work))
-    v2021 = store_version(spark, backfill(snaps, LAST_SEASON - 1), path, LAST_SEASON - 1)
-    v2022 = merge_season(spark, snaps, path, LAST_SEASON)
-    return v2021, v2022, snaps
+    facts = stored_facts_frame(spark, source_dir, work)
+    before = build_snapshots(facts, FIRST_SEASON, LAST_SEASON - 1)
+    v2021 = store_version(spark, backfill(before, LAST_SEASON - 1), path, LAST_SEASON - 1)
+    now = snapshot_of(facts, LAST_SEASON)
+    return v2021, merge_season(spark, now, path, LAST_SEASON), now
 
 
 def players_scd_merge(spark: SparkSession, source_dir: str) -> DataFrame:

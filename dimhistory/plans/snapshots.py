@@ -18,17 +18,21 @@ from dimhistory.operators.cumulative import (
     empty_snapshot,
     snapshot_schema,
 )
+from dimhistory.operators.checks import with_checked_labels
 from dimhistory.operators.tables import (
+    committed_periods,
     last_complete_period,
     mark_committed,
+    mark_writing,
     read_table,
+    replace_period,
     stored_partitions,
     write_period,
 )
 from dimhistory.plans.facts import season_facts_frame, stored_facts_frame
 from dimhistory.session import new_work_dir
 from dimhistory.sources import PLAYER_SEASONS_SCHEMA
-from dimhistory.spec import FIRST_SEASON, LAST_SEASON, PLAYER_SPEC
+from dimhistory.spec import CLASSES, FIRST_SEASON, LAST_SEASON, PLAYER_SPEC
 
 SNAPSHOT_SCHEMA = snapshot_schema(PLAYER_SPEC, PLAYER_SEASONS_SCHEMA)
 SNAPSHOT_COLUMNS = SNAPSHOT_SCHEMA.fieldNames()
@@ -52,15 +56,18 @@ def read_snapshots(spark: SparkSession, path: str, seasons: list[int] | None = N
 def store_snapshots(spark: SparkSession, facts: DataFrame, path: str,
                     start: int = FIRST_SEASON, end: int = LAST_SEASON) -> DataFrame:
     """Full load: replaces the whole table and commits every season."""
-    write_period(build_snapshots(facts, start, end), path, PARTITION, sort_by=("player_id",), rebuild=True)
+    for season in committed_periods(spark, path, PARTITION):
+        mark_writing(spark, path, PARTITION, season)
+    checked = with_checked_labels(build_snapshots(facts, start, end), "scoring_class", CLASSES)
+    write_period(checked, path, PARTITION, sort_by=("player_id",), rebuild=True)
     for season in range(start, end + 1):
         mark_committed(spark, path, PARTITION, season)
     return read_snapshots(spark, path)
 
 
-def player_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every yearly snapshot 1996 to 2022, stored by season; a rerun replaces the table."""
-    path = new_work_dir(spark, "player_snapshots")
+def player_snapshots(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """Every yearly snapshot 1996 to 2022, stored by season at ``path``; a rerun there replaces the table."""
+    path = path or new_work_dir(spark, "player_snapshots")
     return store_snapshots(spark, season_facts_frame(spark, source_dir), path)
 
 
@@ -68,25 +75,24 @@ def load_season(spark: SparkSession, facts: DataFrame, path: str, season: int,
                 first: int = FIRST_SEASON) -> None:
     """One yearly step: season ``season`` from the stored season before it.
 
-    The first season starts from an empty previous snapshot. Fails when the
-    previous season is not committed or is empty, since a step from a missing
+    The first season starts from an empty previous snapshot, and so does any season
+    before which there are no facts. Fails when the previous season is not committed,
+    or has no rows although there are earlier facts, since a step from a missing
     partition would silently restart every history. Replaces only the
     ``season`` partition, so running it twice leaves the table unchanged.
     """
-    if season == first:
-        previous = empty_snapshot(spark, PLAYER_SPEC, facts)
-    else:
-        prev = season - 1
-        if last_complete_period(spark, path, PARTITION, first) is None or prev not in stored_partitions(
-            spark, path, PARTITION
-        ):
-            raise RuntimeError(f"snapshot season {prev} is missing from {path}")
+    prev = season - 1
+    if season > first and prev not in committed_periods(spark, path, PARTITION):
+        raise RuntimeError(f"snapshot season {prev} is missing from {path}")
+    if season > first and prev in stored_partitions(spark, path, PARTITION):
         previous = read_snapshots(spark, path, [prev])
-        if previous.isEmpty():
+    else:
+        if season > first and not facts.where(F.col("season").between(first, prev)).isEmpty():
             raise RuntimeError(f"snapshot season {prev} is empty in {path}")
+        previous = empty_snapshot(spark, PLAYER_SPEC, facts)
     step = cumulate_step(previous, facts.where(F.col("season") == season), PLAYER_SPEC, season)
-    write_period(step.select(*SNAPSHOT_COLUMNS), path, PARTITION, sort_by=("player_id",))
-    mark_committed(spark, path, PARTITION, season)
+    checked = with_checked_labels(step.select(*SNAPSHOT_COLUMNS), "scoring_class", CLASSES)
+    replace_period(spark, checked, path, PARTITION, season, sort_by=("player_id",))
 
 
 def load_seasons(spark: SparkSession, facts: DataFrame, path: str, start: int, end: int,
@@ -114,7 +120,7 @@ def player_snapshot_step(spark: SparkSession, source_dir: str) -> DataFrame:
     work = new_work_dir(spark, "player_snapshot_step")
     path = f"{work}/snapshots"
     facts = stored_facts_frame(spark, source_dir, work)
-    store_snapshots(spark, facts, path, FIRST_SEASON, LAST_SEASON - 1)
+    replace_period(spark, snapshot_of(facts, LAST_SEASON - 1), path, PARTITION, LAST_SEASON - 1, sort_by=("player_id",))
     load_season(spark, facts, path, LAST_SEASON)
     return read_snapshots(spark, path, [LAST_SEASON])
 

@@ -21,15 +21,19 @@ SESSION_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf) -> SparkSession:
-    """A session with the settings the jobs assume (AQE on, UI off, UTC)."""
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, **conf) -> SparkSession:
+    """A session with the settings the jobs assume (AQE on, UI off, UTC).
+
+    The number of shuffle partitions is left as the cluster sets it unless given.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName("dimhistory")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**SESSION_CONF, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

@@ -98,5 +98,8 @@ PLAYER_SPEC = DimensionSpec(
     version_col="current_season",
 )
 
+#: The labels that SCORING_TIERS gives.
+CLASSES = ["star", "good", "average", "bad"]
+
 FIRST_SEASON = 1996
 LAST_SEASON = 2022

@@ -1,10 +1,9 @@
 """Running season totals per player from the box-score stream.
 
-Resent lines are dropped across batches by Structured Streaming's own
-deduplication state on log_id, kept for the lateness allowance past each
-line's arrival time. Lines that arrive more than seven days after their event
-go to the late table and never count. Counted lines are stored per batch, and
-the totals aggregate them, so distinct games stay exact across batches.
+Every line is stored with its batch, whatever the order in which files land. Lines
+that arrive more than seven days after their event go to the late table and never
+count. Resent lines are copies, so the readers keep one of each log_id; a watermark
+would instead drop the lines of files that land out of order.
 """
 
 from __future__ import annotations
@@ -13,31 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dimhistory.plans.games import GAME_COLUMNS, LATE_SECONDS, too_late
+from dimhistory.plans.games import GAME_COLUMNS, too_late
 from dimhistory.sources import GAME_LOGS_SCHEMA
 
 LATE_COLUMNS = [*GAME_COLUMNS, "delay_seconds"]
 
 
 def apply_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    lines = batch.select(*GAME_COLUMNS)
+    lines = batch.select(*GAME_COLUMNS).persist()
     delay = F.timestamp_diff("SECOND", F.col("event_time"), F.col("ingested_at")).cast("bigint")
     lines.where(too_late()).select(*GAME_COLUMNS, delay.alias("delay_seconds")).write.mode("overwrite").parquet(
         f"{root}/late/batch={batch_id}"
     )
     lines.where(~too_late()).write.mode("overwrite").parquet(f"{root}/counted/batch={batch_id}")
+    lines.unpersist()
 
 
-def start_game_stream(spark: SparkSession, landing: str, root: str, files_per_batch: int = 1,
-                      allowance: str = f"{LATE_SECONDS} seconds") -> StreamingQuery:
+def start_game_stream(spark: SparkSession, landing: str, root: str, files_per_batch: int = 1) -> StreamingQuery:
     stream = (
         spark.readStream.schema(GAME_LOGS_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing)
-        # Watermarks need a zoned timestamp; the arrival time is read as UTC.
-        .withColumn("_arrival", F.to_utc_timestamp(F.col("ingested_at").cast("timestamp"), "UTC"))
-        .withWatermark("_arrival", allowance)
-        .dropDuplicatesWithinWatermark(["log_id"])
     )
     return (
         stream.writeStream.foreachBatch(lambda df, batch_id: apply_batch(df, batch_id, root))
@@ -49,7 +44,7 @@ def start_game_stream(spark: SparkSession, landing: str, root: str, files_per_ba
 
 def totals(spark: SparkSession, root: str) -> DataFrame:
     """Season totals over every counted line so far."""
-    lines = spark.read.schema(GAME_LOGS_SCHEMA).parquet(f"{root}/counted").select(*GAME_COLUMNS)
+    lines = spark.read.schema(GAME_LOGS_SCHEMA).parquet(f"{root}/counted").select(*GAME_COLUMNS).dropDuplicates(["log_id"])
     return lines.groupBy("player_id", "season").agg(
         F.count_distinct("game_id").alias("games"),
         *[F.coalesce(F.sum(F.col(c).cast("bigint")), F.lit(0).cast("bigint")).alias(c) for c in ("pts", "reb", "ast")],
@@ -58,4 +53,4 @@ def totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_lines(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/late").select(*LATE_COLUMNS)
+    return spark.read.parquet(f"{root}/late").select(*LATE_COLUMNS).dropDuplicates(["log_id"])
