@@ -57,7 +57,8 @@ def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 def _near_repeats(lines: DataFrame, edits: int) -> DataFrame:
     """Hashes ``h, g`` of the lines within ``edits`` edits of a different line that comes earlier."""
     keys, own = keys_of(F.col("line"), edits)
-    shared = lines.select("h", F.explode(F.array(*keys)).alias("key")).groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low <> high").select("key").checkpoint()
+    # Of each line 32 bits tell it from the others: these rows are the largest shuffle.
+    shared = lines.select(F.hash("line").alias("h"), F.explode(F.array(*keys)).alias("key")).groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low <> high").select("key").checkpoint()
     if shared.count() <= BROADCAST_KEYS:
         shared = F.broadcast(shared)
     found = (
