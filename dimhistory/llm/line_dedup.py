@@ -61,10 +61,12 @@ def _near_repeats(lines: DataFrame, edits: int) -> DataFrame:
     shared = lines.select(F.hash("line").alias("h"), F.explode(F.array(*keys)).alias("key")).groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low <> high").select("key").checkpoint()
     if shared.count() <= BROADCAST_KEYS:
         shared = F.broadcast(shared)
+    # One row for each line, whatever the number of its shared keys, so its text is moved and stored once.
     found = (
         lines.select("doc_id", "pos", "h", "g", "line", F.posexplode(F.array(*keys)).alias("number", "key")).join(shared, "key", "left_semi")
-        .groupBy("key", F.col("number").isin(own).alias("own"), "h", "g", "line").agg(F.min(F.struct("doc_id", "pos")).alias("first")).checkpoint()
-    )
+        .groupBy("h", "g", "line")
+        .agg(F.collect_set(F.struct("key", F.col("number").isin(own).alias("own"))).alias("keys"), F.min(F.struct("doc_id", "pos")).alias("first")).checkpoint()
+    ).select("h", "g", "line", "first", F.inline("keys"))
     close = (F.col("e.key") == F.col("p.key")) & (F.col("e.line") != F.col("p.line")) & (F.levenshtein(F.col("e.line"), F.col("p.line"), edits) >= 0)
     pairs = found.where("own").alias("e").join(found.alias("p"), close)
     later = F.when(F.col("e.first") > F.col("p.first"), F.struct("e.h", "e.g")).otherwise(F.struct("p.h", "p.g"))
