@@ -8,8 +8,7 @@ start with an underscore, so markers never show up as rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 COMMIT_DIR = "_committed"
@@ -112,13 +111,12 @@ def replace_period(
     """Replaces one period by the rows of ``df``, all of that period, and commits it.
 
     A period without rows is committed without a folder. If the table already holds rows
-    of it, that is an error: the overwrite would silently keep them.
+    of it, that is an error and nothing changes: the overwrite would silently keep them.
     """
-    mark_writing(spark, path, partition_column, period)
-    rows = Observation()
-    write_period(df.observe(rows, F.count(F.lit(1)).alias("n")), path, partition_column, sort_by)
-    if not rows.get["n"] and period in stored_partitions(spark, path, partition_column):
+    if period in stored_partitions(spark, path, partition_column) and df.isEmpty():
         raise RuntimeError(f"{partition_column} {period} has rows in {path}, but its new content is empty")
+    mark_writing(spark, path, partition_column, period)
+    write_period(df, path, partition_column, sort_by)
     mark_committed(spark, path, partition_column, period)
 
 
