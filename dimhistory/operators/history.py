@@ -6,7 +6,7 @@ grouping, so none of these shuffle except the report's sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimhistory.spec import DimensionSpec
@@ -43,6 +43,12 @@ def flatten_history(
     return snap.select(*spec.keys, *carry, F.inline(F.col(spec.history)))
 
 
+def percent_of_first(first: Column, latest: Column) -> Column:
+    """``latest`` over ``first`` times 100, in double; a first value of 0 counts as 1."""
+    first, latest = first.cast("double"), latest.cast("double")
+    return latest / F.when(first == 0, F.lit(1.0)).otherwise(first) * F.lit(100.0)
+
+
 def first_vs_latest(
     snapshots: DataFrame, spec: DimensionSpec, period: int, measure: str, name: str = "performance"
 ) -> DataFrame:
@@ -51,9 +57,9 @@ def first_vs_latest(
     A first value of 0 counts as 1; a NULL on either side gives NULL.
     """
     hist = F.col(spec.history)
-    first = F.try_element_at(hist, F.lit(1)).getField(measure).cast("double")
-    latest = F.try_element_at(hist, F.lit(-1)).getField(measure).cast("double")
-    ratio = latest / F.when(first == 0, F.lit(1.0)).otherwise(first) * F.lit(100.0)
+    first = F.try_element_at(hist, F.lit(1)).getField(measure)
+    latest = F.try_element_at(hist, F.lit(-1)).getField(measure)
+    ratio = percent_of_first(first, latest)
     cols = [*spec.keys]
     if spec.tier is not None:
         cols.append(spec.tier_col)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimhistory.functions.compare import differs, same_state
+from dimhistory.functions.tiers import assign_tier
 from dimhistory.spec import DimensionSpec
 
 
@@ -82,6 +83,38 @@ def scd2_backfill(snapshots: DataFrame, spec: DimensionSpec, tracked=None, as_of
     )
 
 
+def scd2_from_facts(facts: DataFrame, spec: DimensionSpec, start: int, as_of: int) -> DataFrame:
+    """The runs of tier and active flag through ``as_of``, straight from the facts since ``start``.
+
+    Equals a backfill of the facts' snapshots, but builds no snapshots: a run of active
+    periods ends where the next fact isn't adjacent or has another tier, and a gap after it
+    is one inactive run. Facts are unique by key and period.
+    """
+    p = spec.period
+    tier = [spec.tier_col] if spec.tier is not None else []
+    w = Window.partitionBy(*spec.keys).orderBy(p)
+    state = facts.where(F.col(p).between(start, as_of)).select(
+        *spec.keys, p, *[assign_tier(spec.tier.measure, spec.tier).alias(t) for t in tier]
+    )
+    continues = (F.lag(p).over(w) == F.col(p) - 1) & same_state([F.col(t) for t in tier], [F.lag(t).over(w) for t in tier])
+    marked = state.withColumns({
+        "_starts": F.when(continues, 0).otherwise(1), "_until": F.coalesce(F.lead(p).over(w) - 1, F.lit(as_of)),
+    })
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = marked.withColumn("_run", F.sum("_starts").over(running)).groupBy(*spec.keys, "_run", *tier).agg(
+        F.min(p).alias("_first"), F.max(p).alias("_last"), F.max("_until").alias("_until")
+    )
+
+    def run(active: bool, first: Column, last: Column) -> Column:
+        return F.struct(*tier, F.lit(active).alias(spec.active_col),
+                        first.cast("int").alias(spec.start_col), last.cast("int").alias(spec.end_col))
+
+    played = run(True, F.col("_first"), F.col("_last"))
+    idle = run(False, F.col("_last") + 1, F.col("_until"))
+    both = F.when(F.col("_until") > F.col("_last"), F.array(played, idle)).otherwise(F.array(played))
+    return runs.select(*spec.keys, F.inline(both)).withColumn(spec.version_col, F.lit(as_of).cast("int"))
+
+
 def scd2_open(scd: DataFrame, spec: DimensionSpec, as_of: int) -> DataFrame:
     """Rows of the version with ``end = as_of``: each key's current run."""
     return scd.where(F.col(spec.end_col) == F.lit(as_of))

@@ -22,13 +22,12 @@ from dimhistory.operators.scd2 import (
     scd2_changed,
     scd2_closed,
     scd2_expand,
-    scd2_merge,
     scd2_new,
     scd2_open,
     scd2_unchanged,
 )
 from dimhistory.plans.facts import season_facts_frame
-from dimhistory.plans.scd import TRACKED, backfill, scd_2021_and_2022
+from dimhistory.plans.scd import TRACKED, backfill, history_of, scd_2021_and_2022
 from dimhistory.plans.snapshots import SNAPSHOT_COLUMNS, build_snapshots, snapshot_of
 from dimhistory.spec import FIRST_SEASON, LAST_SEASON, PLAYER_SPEC, SCORING_TIERS
 
@@ -117,7 +116,7 @@ def scd_streak_ids(spark: SparkSession, source_dir: str, as_of: int = LAST_SEASO
 
 
 def _version_2021(spark, source_dir):
-    return backfill(_snapshots_through(spark, source_dir, LAST_SEASON - 1), LAST_SEASON - 1)
+    return history_of(season_facts_frame(spark, source_dir), LAST_SEASON - 1)
 
 
 def scd_open_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -132,8 +131,7 @@ def scd_closed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _open_and_snapshot(spark, source_dir):
     facts = season_facts_frame(spark, source_dir)
-    snaps = build_snapshots(facts, FIRST_SEASON, LAST_SEASON - 1)
-    open_rows = scd2_open(backfill(snaps, LAST_SEASON - 1), PLAYER_SPEC, LAST_SEASON - 1)
+    open_rows = scd2_open(history_of(facts, LAST_SEASON - 1), PLAYER_SPEC, LAST_SEASON - 1)
     return open_rows, snapshot_of(facts, LAST_SEASON)
 
 
@@ -156,9 +154,8 @@ def scd_new_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def version_2022(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Version 2022 merged from the 2021 backfill, as a lazy plan."""
-    snaps = build_snapshots(season_facts_frame(spark, source_dir))
-    return scd2_merge(backfill(snaps, LAST_SEASON - 1), snaps, PLAYER_SPEC, TRACKED, LAST_SEASON)
+    """Version 2022, as a lazy plan."""
+    return history_of(season_facts_frame(spark, source_dir), LAST_SEASON)
 
 
 def scd_as_of_state(spark: SparkSession, source_dir: str, season: int = 2005) -> DataFrame:

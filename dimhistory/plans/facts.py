@@ -10,15 +10,17 @@ the facts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dimhistory.functions.compare import differs
 from dimhistory.functions.text import clean_code, clean_text
+from dimhistory.functions.tiers import assign_tier
 from dimhistory.operators.dedup import latest_per_key
 from dimhistory.operators.tables import read_table, write_period
 from dimhistory.session import new_work_dir
 from dimhistory.sources import PLAYER_SEASONS_SCHEMA, read_source
-from dimhistory.spec import FIRST_SEASON, LAST_SEASON
+from dimhistory.spec import FIRST_SEASON, LAST_SEASON, SCORING_TIERS
 
 FACT_COLUMNS = PLAYER_SEASONS_SCHEMA.fieldNames()
 FACT_KEY = ["player_id", "season"]
@@ -87,6 +89,25 @@ def season_fact_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     return reject_lines(read_source(spark, source_dir, "player_seasons"))
 
 
+def season_facts_as_known(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of a player's season figures, with the load times between which it was the valid one.
+
+    The latest load wins, so the winner of each load time is the fact known from then on.
+    Loads that change no figure start no version; ``known_to`` is NULL for the current one.
+    """
+    figures = ["gp", "pts", "reb", "ast"]
+    valid = valid_lines(read_source(spark, source_dir, "player_seasons"))
+    loads = latest_per_key(valid, [*FACT_KEY, "loaded_at"], WINNER_ORDER[1:], [*FACT_KEY, *WINNER_ORDER])
+    w = Window.partitionBy(*FACT_KEY).orderBy("loaded_at")
+    changed = F.lag("loaded_at").over(w).isNull() | differs(
+        [F.col(c) for c in figures], [F.lag(c).over(w) for c in figures])
+    versions = loads.withColumn("changed", changed).where("changed")
+    return versions.select(
+        *FACT_KEY, *figures, assign_tier("pts", SCORING_TIERS).alias("scoring_class"),
+        F.col("loaded_at").alias("known_from"), F.lead("loaded_at").over(w).alias("known_to"),
+    )
+
+
 def stored_facts_frame(spark: SparkSession, source_dir: str, work: str) -> DataFrame:
     """Facts written once under ``work`` and read back, for jobs that read them repeatedly.
 

@@ -95,11 +95,14 @@ def active_model(examples: DataFrame):
 
 
 def class_model(examples: DataFrame):
-    """Multinomial logistic regression for the next season's scoring class."""
+    """Multinomial logistic regression for the next season's scoring class.
+
+    Learns from players who play that season: an idle player keeps the class by definition.
+    """
     indexer = StringIndexer(inputCol="next_class", outputCol="label", stringOrderType="alphabetAsc")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01,
                             family="multinomial")
-    return Pipeline(stages=[indexer, _assembler(), _scaler(), lr]).fit(examples)
+    return Pipeline(stages=[indexer, _assembler(), _scaler(), lr]).fit(examples.where("next_active"))
 
 
 def holdout_scores(spark: SparkSession, source_dir: str) -> dict:
@@ -110,9 +113,10 @@ def holdout_scores(spark: SparkSession, source_dir: str) -> dict:
     act = active_model(train).transform(test.where(F.col("isactive")).withColumn(
         "label", F.col("next_active").cast("double")))
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(act)
-    cls = class_model(train).transform(test)
+    playing = test.where("next_active")
+    cls = class_model(train).transform(playing)
     acc = MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy").evaluate(cls)
-    base = test.select(F.avg((F.col("next_class") == F.col("scoring_class")).cast("double"))).first()[0]
+    base = playing.select(F.avg((F.col("next_class") == F.col("scoring_class")).cast("double"))).first()[0]
     return {"active_auc": auc, "class_accuracy": acc, "class_baseline": base}
 
 
@@ -128,7 +132,7 @@ def next_season_active_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def next_season_class_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Trains on every season pair; predicts each 2022 player's scoring class for 2023."""
+    """Predicts the scoring class that each 2022 player would have in 2023, if playing then."""
     snaps = build_snapshots(season_facts_frame(spark, source_dir))
     model = class_model(stored_examples(spark, snaps))
     labels = model.stages[0].labelsArray[0]

@@ -2,31 +2,38 @@
 
 Counts are grouped aggregates with map-side partial aggregation; per-player
 sequences use one window by player, whose groups are bounded by the number of
-seasons. Rankings inside a league are split by a hash of the player first, so
-a league that holds a large share of the players is ranked in many tasks.
+seasons.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimhistory.operators.history import first_vs_latest as ratio_at
+from dimhistory.operators.history import percent_of_first
 from dimhistory.plans.facts import season_facts_frame
+from dimhistory.plans.scd import history_of
 from dimhistory.plans.snapshots import build_snapshots, snapshot_of
 from dimhistory.sources import read_source
-from dimhistory.spec import FIRST_SEASON, LAST_SEASON, PLAYER_SPEC
+from dimhistory.spec import FIRST_SEASON, LAST_SEASON
 
 CLASSES = ("star", "good", "average", "bad")
 
 
 def class_counts_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
     """Players per scoring class and active flag in every season's snapshot."""
-    snaps = build_snapshots(season_facts_frame(spark, source_dir))
-    return snaps.groupBy("current_season").agg(
-        F.count(F.lit(1)).alias("players"),
-        F.count_if(F.col("isactive")).alias("active"),
-        *[F.count_if(F.col("scoring_class") == c).alias(c) for c in CLASSES],
+    runs = history_of(season_facts_frame(spark, source_dir), LAST_SEASON)
+    # Equal runs are counted before they are spread over their seasons.
+    spans = runs.groupBy("scoring_class", "isactive", "start_season", "end_season").agg(F.count(F.lit(1)).alias("n"))
+    seasons = spans.withColumn("current_season", F.explode(F.sequence("start_season", "end_season")))
+
+    def players(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    return seasons.groupBy("current_season").agg(
+        F.sum("n").alias("players"),
+        players(F.col("isactive")).alias("active"),
+        *[players(F.col("scoring_class") == c).alias(c) for c in CLASSES],
     )
 
 
@@ -141,31 +148,23 @@ def league_roster_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def most_improved_by_league(
-    spark: SparkSession, source_dir: str, season: int = LAST_SEASON, top: int = 10, splits: int = 16
+    spark: SparkSession, source_dir: str, season: int = LAST_SEASON, top: int = 10
 ) -> DataFrame:
     """The ``top`` most improved active players of each league at ``season``.
 
-    Ranked in two passes: first within (league, hash slice of the player),
-    then among the few survivors of each league, so a large league never
-    sorts all its players in one task.
+    One aggregation gives each player's first and latest points, season count and league.
+    The rank limit applies in every task before the shuffle by league, so a large league
+    sends only its best players to one task.
     """
-    facts = season_facts_frame(spark, source_dir)
-    snap = snapshot_of(facts, season)
-    perf = ratio_at(snap, PLAYER_SPEC, season, "pts").join(
-        snap.select("player_id", F.size("season_stats").alias("n")), "player_id"
-    )
-    leagues = facts.where(F.col("season") == season).select("player_id", "league_code")
-    cand = perf.join(leagues, "player_id").where(
-        (F.col("n") >= 2) & F.col("performance").isNotNull()
-    )
-    order = [F.col("performance").desc(), F.col("player_id").asc()]
-    slice_ = F.pmod(F.xxhash64("player_id"), F.lit(splits))
-    w1 = Window.partitionBy("league_code", slice_).orderBy(*order)
-    first_pass = cand.withColumn("r", F.row_number().over(w1)).where(F.col("r") <= top)
-    w2 = Window.partitionBy("league_code").orderBy(*order)
-    ranked = first_pass.withColumn("rank_in_league", F.row_number().over(w2)).where(
-        F.col("rank_in_league") <= top
-    )
-    return ranked.select(
-        "league_code", F.col("rank_in_league").cast("int"), "player_id", "performance"
+    facts = season_facts_frame(spark, source_dir).where(F.col("season") <= season)
+    players = facts.groupBy("player_id").agg(
+        F.min_by("pts", "season").alias("first"), F.max_by("pts", "season").alias("latest"),
+        F.max_by("league_code", "season").alias("league_code"),
+        F.max("season").alias("last_season"), F.count(F.lit(1)).alias("n"),
     )
+    cand = players.where((F.col("last_season") == season) & (F.col("n") >= 2)).select(
+        "league_code", "player_id", percent_of_first(F.col("first"), F.col("latest")).alias("performance")
+    ).where(F.col("performance").isNotNull())
+    w = Window.partitionBy("league_code").orderBy(F.col("performance").desc(), F.col("player_id").asc())
+    ranked = cand.withColumn("rank_in_league", F.row_number().over(w)).where(F.col("rank_in_league") <= top)
+    return ranked.select("league_code", "rank_in_league", "player_id", "performance")

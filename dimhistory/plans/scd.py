@@ -1,6 +1,6 @@
 """Type 2 history of scoring class and active flag, per player.
 
-The backfill collapses every snapshot up to a version into runs. The yearly
+The backfill builds the runs up to a version from the facts or from stored snapshots. The yearly
 merge produces version ``v`` from stored version ``v - 1`` and the season-``v``
 snapshot with one join. Versions are stored as partitions of one table.
 """
@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimhistory.operators.scd2 import scd2_backfill, scd2_merge
+from dimhistory.operators.scd2 import scd2_backfill, scd2_from_facts, scd2_merge
 from dimhistory.operators.tables import last_complete_period, read_table, replace_period
 from dimhistory.plans.facts import season_facts_frame, stored_facts_frame
-from dimhistory.plans.snapshots import build_snapshots, snapshot_of, store_snapshots
+from dimhistory.plans.snapshots import snapshot_of, store_snapshots
 from dimhistory.session import new_work_dir
 from dimhistory.spec import FIRST_SEASON, LAST_SEASON, PLAYER_SPEC
 
@@ -37,6 +37,11 @@ def backfill(snapshots: DataFrame, as_of: int, tracked=TRACKED) -> DataFrame:
     return scd2_backfill(snapshots, PLAYER_SPEC, tracked, as_of)
 
 
+def history_of(facts: DataFrame, as_of: int) -> DataFrame:
+    """The version as of a season, straight from the facts."""
+    return scd2_from_facts(facts, PLAYER_SPEC, FIRST_SEASON, as_of)
+
+
 def read_versions(spark: SparkSession, path: str, versions: list[int] | None = None) -> DataFrame:
     return read_table(spark, path, SCD_SCHEMA, VERSION, versions)
 
@@ -50,8 +55,8 @@ def store_version(spark: SparkSession, scd: DataFrame, path: str, version: int)
 def players_scd(spark: SparkSession, source_dir: str) -> DataFrame:
     """Backfill through 2021, stored as version 2021."""
     path = new_work_dir(spark, "players_scd")
-    snaps = build_snapshots(season_facts_frame(spark, source_dir))
-    return store_version(spark, backfill(snaps, LAST_SEASON - 1), path, LAST_SEASON - 1)
+    history = history_of(season_facts_frame(spark, source_dir), LAST_SEASON - 1)
+    return store_version(spark, history, path, LAST_SEASON - 1)
 
 
 def merge_season(spark: SparkSession, snapshots: DataFrame, path: str, version: int) -> DataFrame:
@@ -66,8 +71,7 @@ def scd_2021_and_2022(spark: SparkSession, source_dir: str, name: str):
     work = new_work_dir(spark, name)
     path = f"{work}/scd"
     facts = stored_facts_frame(spark, source_dir, work)
-    before = build_snapshots(facts, FIRST_SEASON, LAST_SEASON - 1)
-    v2021 = store_version(spark, backfill(before, LAST_SEASON - 1), path, LAST_SEASON - 1)
+    v2021 = store_version(spark, history_of(facts, LAST_SEASON - 1), path, LAST_SEASON - 1)
     now = snapshot_of(facts, LAST_SEASON)
     return v2021, merge_season(spark, now, path, LAST_SEASON), now
 

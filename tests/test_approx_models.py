@@ -47,10 +47,11 @@ def test_top_colleges_bounds(spark, duck):
     assert all(counts[c] >= 0.005 * n and abs(got[c] - counts[c]) <= 0.005 * n for c in got)
 
 
-def test_class_model_holds_up_on_held_out_seasons(spark):
+def test_models_beat_their_baselines_on_held_out_seasons(spark):
+    """Same class as now for players who play on; chance for activity."""
     scores = models.holdout_scores(spark, sf_dir("sf0.01"))
-    assert scores["class_accuracy"] >= scores["class_baseline"] - 0.01
-    assert 0.0 <= scores["active_auc"] <= 1.0
+    assert scores["class_accuracy"] > scores["class_baseline"] + 0.01
+    assert scores["active_auc"] > 0.5
 
 
 def test_clusters_cover_every_player_once(spark):

@@ -3,7 +3,9 @@
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from dimhistory.operators.scd2 import scd2_backfill, scd2_expand, scd2_merge
+from dimhistory.operators.cumulative import cumulate_range
+from dimhistory.operators.scd2 import scd2_backfill, scd2_expand, scd2_from_facts, scd2_merge
+from dimhistory.spec import PLAYER_SPEC
 
 from tests.fixtures import STATE_SPEC as SPEC, states
 
@@ -41,3 +43,16 @@ def test_runs_expand_to_snapshots(spark, table):
     back = scd2_backfill(snaps, SPEC, T, 6)
     out = scd2_expand(back, SPEC, T, "current_period")
     assert _set(out, ["k", "current_period", "state"]) == _set(snaps, ["k", "current_period", "state"])
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.dictionaries(
+    st.tuples(st.sampled_from([1, 2, 3]), st.integers(1995, 2003)), st.sampled_from([None, 5.0, 12.0, 25.0]), min_size=1))
+def test_runs_from_facts_equal_backfill_of_snapshots(spark, points):
+    facts = spark.createDataFrame(
+        [(k, s, "n", "6-8", None, None, None, None, 1, p, None, None) for (k, s), p in points.items()],
+        "player_id long, season int, player_name string, height string, college string, country string,"
+        " draft_year string, draft_number string, gp int, pts float, reb float, ast float")
+    runs = scd2_from_facts(facts, PLAYER_SPEC, 1996, 2002)
+    snaps = cumulate_range(facts, PLAYER_SPEC, 1996, 2002)
+    assert _set(runs, runs.columns) == _set(scd2_backfill(snaps, PLAYER_SPEC, None, 2002), runs.columns)
