@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 MAX_EDITS = 2
 #: Shorter lines are left alone: list marks, code, headings.
 MIN_CHARS = 20
-#: A document that would keep a smaller share of its characters is a copy as a whole.
-MIN_LEFT = 0.5
 #: So many shared keys are sent to every executor at most (8 bytes each); more are joined by shuffle.
 BROADCAST_KEYS = 1_000_000
 
@@ -107,12 +105,9 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", edi
 
 
 def without_boilerplate(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without repeated lines, but whole where less than MIN_LEFT of their characters would be left.
+    """The documents without repeated lines; those left without text are dropped.
 
-    Such a document copies others as a whole; taking out its lines would leave a fragment
-    that no longer shows what it copies, so it is left to document-level deduplication.
+    A copy of a whole document may keep a few lines, too little to show what it copies. To find
+    such copies afterwards, take the documents' fingerprints before this.
     """
-    whole = F.col(text).alias("_whole")
-    out = dedup_lines(docs.select("*", whole), doc_id, text)
-    copies = F.expr(f"n_removed > 0 and length({text}) < {MIN_LEFT} * length(_whole)")
-    return out.withColumn(text, F.when(copies, F.col("_whole")).otherwise(F.col(text))).select(*docs.columns)
+    return dedup_lines(docs, doc_id, text).where(F.col(text).rlike(r"\S")).select(*docs.columns)

@@ -142,16 +142,17 @@ def linked_fingerprints(prints: DataFrame) -> DataFrame:
     return probes.alias("p").join(entries.alias("e"), same_key & linked).select(F.col("p.fp").alias("a"), F.col("e.fp").alias("b"))
 
 
-def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", fingerprints: str | None = None) -> DataFrame:
     """Columns ``doc_id, fingerprint`` (long) and ``component_id``, a row for each document.
 
     Documents belong together if a chain of fingerprints links them, each within MAX_BITS
     bits of the next; ``component_id`` is the smallest id of the group. Equal fingerprints
     are joined once, whatever the number of their documents. Texts that are NULL, empty or
-    only white space have fingerprint 0. Ids are expected to be unique and not NULL; an
+    only white space have fingerprint 0. The column ``fingerprints``, if named, has them
+    already, and the texts are not read. Ids are expected to be unique and not NULL; an
     empty table gives an empty result.
     """
-    marked = docs.select(F.col(doc_id).alias("doc_id"), fingerprint(F.col(text)).alias("fp")).checkpoint()
+    marked = docs.select(F.col(doc_id).alias("doc_id"), (F.col(fingerprints) if fingerprints else fingerprint(F.col(text))).alias("fp")).checkpoint()
     prints = marked.groupBy("fp").agg(F.min("doc_id").alias("least")).checkpoint()
     roots = connected_components(linked_fingerprints(prints.select("fp")))
     rooted = prints.join(roots, prints.fp == roots.node, "left").select("fp", "least", F.coalesce("root", "fp").alias("root"))
@@ -160,8 +161,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     return marked.join(members, "fp").select("doc_id", F.col("fp").alias("fingerprint"), "component_id")
 
 
-def keep_one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def keep_one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", fingerprints: str | None = None) -> DataFrame:
     """The documents whose id is the smallest of their near-duplicate group."""
-    groups = near_duplicate_groups(docs, doc_id, text)
+    groups = near_duplicate_groups(docs, doc_id, text, fingerprints)
     firsts = groups.where("doc_id = component_id").select(F.col("doc_id").alias(doc_id))
     return docs.join(firsts, doc_id, "left_semi").select(*docs.columns)

@@ -2,6 +2,7 @@
 
 import random
 
+import corpus_pipeline
 from dimhistory.llm import line_dedup
 
 
@@ -61,13 +62,18 @@ def test_equals_brute_force(spark):
     assert got == expected(docs)
 
 
-def test_copies_stay_whole_and_boilerplate_goes(spark):
+def test_copies_are_found_though_their_lines_go(spark):
+    notice = "this notice stands under every text here, and it is longer than some of them"
     text = "\n".join(f"line number {i} of a text with nothing else in it" * 2 for i in range(1000, 9000, 977))
-    notice = "this notice stands under every text here"
-    frame = spark.createDataFrame([(1, text + "\n" + notice, 5), (2, text + "\n" + notice, None), (3, "one more text, which is all its own, is here\n" + notice, 1)], "doc_id long, text string, n_removed int")
-    got = line_dedup.without_boilerplate(frame)
-    assert got.columns == frame.columns
-    assert {r.doc_id: r.text for r in got.collect()} == {1: text + "\n" + notice, 2: text + "\n" + notice, 3: "one more text, which is all its own, is here"}
+    copied = f"{text}\n{notice}\nshort end"
+    docs = [(1, "one text, which is all its own, is here\n" + notice), (2, copied), (3, copied), (4, copied), (5, "a short text of its own\n" + notice), (6, notice)]
+    frame = spark.createDataFrame([(*d, 5) for d in docs], "doc_id long, text string, n_removed int")
+    got = corpus_pipeline.lines(spark, frame, "")
+    assert got.columns == [*frame.columns, "fingerprint"]
+    # Only the first copy is left, without the notice; so is a short text that is mostly notice.
+    kept = corpus_pipeline.near_duplicates(spark, got, "")
+    assert kept.columns == frame.columns
+    assert {r.doc_id: r.text for r in kept.collect()} == {1: docs[0][1], 2: f"{text}\nshort end", 5: "a short text of its own"}
 
 
 def test_empty_table(spark):
