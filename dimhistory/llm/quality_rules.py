@@ -1,13 +1,15 @@
 """Quality rules whose cutoffs carry a guarantee on rejected good documents.
 
-Every rule compares one measure of a text with a cutoff. Labelled documents choose the
-cutoffs, for each stratum (language) and rule: cutoffs are tried from the laxest to the
-strictest, and one is allowed only if an exact binomial test shows, for it and all laxer
-ones, that at most FALSE_REJECTION of the good documents exceed it. Testing in this fixed
-order needs no correction inside a rule; over all rules and strata the error level is
-divided by their number (Bonferroni). Of the allowed cutoffs the one that gains most is
-taken: bad documents rejected less good ones. A stratum with too few labels to prove
-anything gets no cutoff, and its documents are kept.
+Every rule compares one measure of a text with a cutoff; a document that fails any rule is
+rejected. Labelled documents choose the cutoffs, for each stratum (language). One half of
+them proposes steps, each a stricter cutoff for one rule that gains more bad documents than
+it costs good ones, and orders them by the good documents they cost. The other half tests
+the steps in this order: one is allowed only if an exact binomial test shows, for it and all
+before it, that all cutoffs so far together reject at most FALSE_REJECTION of the good
+documents. Testing in a fixed order needs no correction inside a stratum; over all strata
+the error level is divided by their number (Bonferroni). The allowed step that gains most is
+the last one taken: bad documents rejected less good ones. A stratum with too few labels to
+prove anything gets no cutoff, and its documents are kept.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-#: Largest share of good documents that a rule may reject, and the chance that any rule breaks this.
+#: Largest share of a stratum's good documents that its rules may reject together, and the chance that any stratum breaks this.
 FALSE_REJECTION = 0.05
 ERROR_LEVEL = 0.05
 #: Each rule's measure and the step between its cutoffs; a text is rejected above the cutoff.
@@ -85,21 +87,42 @@ def choose_cutoffs(measured: DataFrame, labels: DataFrame) -> DataFrame:
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; others are ignored).
     """
     rated = measured.where(~base_failed()).join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
+    rated = rated.withColumn("tests", F.xxhash64("doc_id") % 2 == 0)
     rules = ", ".join(f"'{rule}', cast(least({CUTOFFS}, ceil({value} / {step})) as int)" for rule, (value, step) in RULES.items())
     steps = F.expr("case rule " + " ".join(f"when '{rule}' then {step}D" for rule, (_, step) in RULES.items()) + " end")
     counts = (
-        rated.selectExpr("stratum", "quality", f"stack({len(RULES)}, {rules}) as (rule, bin)")
+        rated.where("not tests").selectExpr("stratum", "quality", f"stack({len(RULES)}, {rules}) as (rule, bin)")
         .groupBy("stratum", "rule", "bin").agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad"))
-    ).checkpoint()
-    tests = counts.select("stratum", "rule").distinct().count()
+    )
     cell = Window.partitionBy("stratum", "rule")
     strictest_last = cell.orderBy(F.desc("bin"))
     tried = counts.select(
         "stratum", "rule", ((F.col("bin") - 1) * steps).alias("cutoff"), F.sum("good").over(cell).alias("n"),
         F.sum("good").over(strictest_last).alias("k"), F.sum("bad").over(strictest_last).alias("bad"), "bin",
-    ).withColumn("proven", F.expr(CHANCE) <= ERROR_LEVEL / max(tests, 1))
-    allowed = tried.withColumn("proven", F.min("proven").over(strictest_last)).where("proven and bad > k")
-    return allowed.groupBy("stratum", "rule").agg(F.max_by("cutoff", F.struct(F.col("bad") - F.col("k"), "bin")).alias("cutoff"))
+    )
+    laxer = F.max(F.col("bad") - F.col("k")).over(strictest_last.rowsBetween(Window.unboundedPreceding, -1))
+    useful = tried.withColumn("laxer", F.coalesce(laxer, F.lit(0))).where(f"bad - k > greatest(laxer, 0) and k <= n * {FALSE_REJECTION}D")
+    order = F.array_sort(F.collect_list(F.struct("k", (-F.col("bad")).alias("less"), "rule", "cutoff")))
+    path = useful.groupBy("stratum").agg(order.alias("path")).checkpoint()
+    strata = path.count()
+
+    # The first step that rejects a document; later ones reject it too.
+    values = ", ".join(f"'{rule}', cast({value} as double)" for rule, (value, _) in RULES.items())
+    first = F.expr("array_min(transform(path, (p, i) -> if(measures[p.rule] > p.cutoff, i, null)))")
+    rejected = (
+        rated.withColumn("measures", F.expr(f"map({values})")).join(F.broadcast(path), "stratum")
+        .groupBy("stratum", F.coalesce(first, F.size("path")).alias("step"))
+        .agg(F.sum(F.expr("if(tests, quality, 0)")).alias("good"), F.sum(1 - 2 * F.col("quality")).alias("gain"))
+    )
+    stratum = Window.partitionBy("stratum")
+    so_far = stratum.orderBy("step")
+    tested = rejected.select(
+        "stratum", "step", F.sum("good").over(stratum).alias("n"), F.sum("good").over(so_far).alias("k"), F.sum("gain").over(so_far).alias("gain"),
+    ).withColumn("proven", F.expr(CHANCE) <= ERROR_LEVEL / max(strata, 1))
+    allowed = tested.withColumn("proven", F.min("proven").over(so_far)).where("proven and gain > 0")
+    last = allowed.groupBy("stratum").agg(F.max_by("step", F.struct("gain", -F.col("step"))).alias("step"))
+    taken = path.join(last, "stratum").select("stratum", F.inline(F.expr("slice(path, 1, step + 1)")))
+    return taken.groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
 
 
 def judge(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", stratum: str = "lang") -> DataFrame:
@@ -112,7 +135,7 @@ def judge(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
         F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")
     )
     passes = [f"coalesce({value} <= cutoffs['{rule}'], true)" for rule, (value, _) in RULES.items()]
-    return measured.join(cutoffs, "stratum", "left").select(
+    return measured.join(F.broadcast(cutoffs), "stratum", "left").select(
         "doc_id", "stratum", *MEASURES, base_failed().alias("base_failed"),
         F.when(base_failed(), False).otherwise(F.expr(" and ".join(passes))).alias("kept"),
     )

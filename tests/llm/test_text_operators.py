@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from dimhistory.llm import byte_pairs, chat_format, decontaminate, html_extract, language_id, personal_data, quality_rules, simhash_dedup, suffix_dedup
 from dimhistory.llm.chat_digests import conversation_digests
@@ -75,6 +76,18 @@ def test_quality_measures_and_guarantee(spark):
     assert got[502].n_dup_lines == 1 and got[500].base_failed
 
 
+def test_all_rules_together_reject_few_good_documents(spark):
+    rng = random.Random(8)
+    flaws = [lambda t: t.replace(" ", "$ "), lambda t: t.replace(" ", "! "), lambda t: t.replace(" ", "mnopqrst "), lambda t: t + "\nend" * 30]
+    # Each flaw is in 3 % of the good documents, always other ones, and in a quarter of the bad ones.
+    rows = [(i, int(i < 3000), flaws[i % 4](words(rng, 60)) if i % 100 < 12 or i >= 3000 else words(rng, 60)) for i in range(4000)]
+    frame = spark.createDataFrame(rows, "doc_id long, quality int, text string").withColumn("lang", F.lit("en"))
+    kept = {r.doc_id for r in quality_rules.judge(frame, frame).where("kept").collect()}
+    lost = [sum(i not in kept for i, quality, _ in rows if quality == q) for q in (0, 1)]
+    assert lost[1] <= quality_rules.FALSE_REJECTION * 3000
+    assert lost[0] >= 250
+
+
 @pytest.mark.parametrize("block", [decontaminate.BLOCK_BYTES, 300])
 def test_benchmark_passages(spark, monkeypatch, block):
     monkeypatch.setattr(decontaminate, "BLOCK_BYTES", block)
