@@ -44,9 +44,22 @@ NOT_MAIN_NAMES = re.compile(
     r"breadcrumbs?|comments?|replies|disqus\w*|respond|footer|header|masthead|share|sharing|social|related|newsletter|subscribe|signup|login|search)(?:$|[\s_-])", re.I)
 
 
-def blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
-    """Each text block's containers (with class and id), whether it can be main text, and its text."""
-    path: list[tuple[str, str, bool]] = []  # tag, label, whether it is ruled out
+class Element:
+    """An open container: its tag, label, what rules it out, and the characters of text in it."""
+
+    def __init__(self, tag: str, label: str, by_tag: bool, by_name: bool):
+        self.tag, self.label, self.by_tag, self.by_name, self.chars = tag, label, by_tag, by_name, 0
+
+
+def blocks(page: str) -> list[tuple[tuple[str, ...], bool, str]]:
+    """Each text block's containers (with class and id), whether it can be main text, and its text.
+
+    Names rule out parts of a page, not its frame: the page itself, ``main``, an ``article``
+    that is in no other, and what holds ``main``, the ``h1`` or an article with most of the text.
+    """
+    path: list[Element] = []
+    found: list[tuple[tuple[Element, ...], str, bool, str]] = []
+    articles: list[tuple[Element, ...]] = []
     texts: list[str] = []
     leaf, leaf_out = "", False
 
@@ -54,7 +67,9 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
         text = " ".join(html.unescape("".join(texts)).split())
         texts.clear()
         if text:
-            yield (*(label for _, label, _ in path), leaf), not (leaf_out or any(out for *_, out in path)), text
+            found.append((tuple(path), leaf, leaf_out, text))
+            for element in path:
+                element.chars += len(text)
 
     for m in TOKEN.finditer(page):
         tag = (m[3] or "").lower()
@@ -66,21 +81,33 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
             texts.append(" ")
         if tag not in LEAVES and tag not in CONTAINERS:
             continue
-        yield from block()
+        block()
         leaf, leaf_out = "", False
         if m[2]:
-            if any(t == tag for t, *_ in path):
-                while path.pop()[0] != tag:
+            if any(x.tag == tag for x in path):
+                while path.pop().tag != tag:
                     pass
             continue
         names = " ".join(a or b or c for a, b, c in NAMES.findall(m[4]))
-        out = tag in NOT_MAIN or bool(names and NOT_MAIN_NAMES.search(names))
+        by_name = bool(names and NOT_MAIN_NAMES.search(names))
         label = f"{tag}.{'.'.join(names.split())}" if names and not any(c.isdigit() for c in names) else tag
+        if tag in ("h1", "main"):
+            for element in path:
+                element.by_name = False
         if tag in LEAVES:
-            leaf, leaf_out = label, out
-        else:
-            path.append((tag, label, out))
-    yield from block()
+            leaf, leaf_out = label, by_name and tag != "h1"
+            continue
+        outer_article = tag == "article" and not any(x.tag == "article" for x in path)
+        path.append(Element(tag, label, tag in NOT_MAIN, by_name and not (outer_article or tag in ("html", "body", "main"))))
+        if outer_article:
+            articles.append(tuple(path))
+    block()
+    total = sum(len(text) for elements, _, _, text in found if not any(x.by_tag for x in elements))
+    for *holders, article in articles:
+        if 2 * article.chars > total:
+            for element in holders:
+                element.by_name = False
+    return [((*(x.label for x in elements), leaf), not (out or any(x.by_tag or x.by_name for x in elements)), text) for elements, leaf, out, text in found]
 
 
 def fold(tokens: list[tuple]) -> list[tuple]:
@@ -114,7 +141,7 @@ def infer(pages: list[str]) -> tuple[str, str]:
     wrapper: list[tuple] = []
     volume: Counter = Counter()
     for number, page in enumerate(pages):
-        found = list(blocks(page))
+        found = blocks(page)
         tokens = fold([(place, False, False, frozenset([text])) for place, _, text in found])
         wrapper = align(wrapper, tokens) if number else tokens
         for place, main, text in found:

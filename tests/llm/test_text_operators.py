@@ -157,6 +157,19 @@ def test_main_text(spark):
     assert got == {i: f"Title {i}\nOne & two {i}\nthree" for i in range(4)} | {4: "", 5: "only", 6: ""}
 
 
+@pytest.mark.parametrize("frame", [
+    '<body class="no-sidebar"><article>{}</article>',
+    '<body><article class="post comments-open">{}</article>',
+    '<body><div class="has-sidebar"><article>{}</article></div>',
+    '<body><div id="page" class="side menu-open"><div><h1>Title</h1>{}</div></div>',
+    '<body><main class="search"><div>{}</div></main>',
+])
+def test_names_of_the_page_frame_rule_nothing_out(frame):
+    page = "<html>" + frame.format('<p>A text that is long enough.</p><div class="comments"><article class="comment"><p>no</p></article></div>') + '<div class="sidebar"><p>no</p></div>'
+    _, container = html_extract.infer([page])
+    assert html_extract.main_text(page, container).removeprefix("Title\n") == "A text that is long enough."
+
+
 def test_personal_data(spark):
     # Made up: addresses, numbers and tokens that belong to nobody.
     text = "é a.b@c.example 1.2.3.256 10.0.0.1 or 4111 1111-11111111 and +49 (30) 1234567, 1234567890123456"
