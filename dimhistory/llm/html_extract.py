@@ -1,6 +1,6 @@
-"""Main text of web pages, found with wrappers that are inferred for each host.
+"""Main text of web pages, found with wrappers that are inferred for each template of a host.
 
-Pages of one host come from one template. Its wrapper is a union-free regular expression
+Pages of one host with the same frame of containers come from one template. Its wrapper is a union-free regular expression
 over block tags and texts. It starts as the tokens of one page; every further page is
 aligned with it, and where the two differ, the tokens become optional or part of a repeated
 group, and texts that differ become slots. The wrapper shows which element holds the texts
@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-#: Pages of a host that its wrapper is inferred from at most, chosen by hash.
+#: Pages of a template that its wrapper is inferred from at most, chosen by hash.
 SAMPLE_PAGES = 12
-#: So many hosts' results are sent to every executor at most; more are joined by shuffle.
-BROADCAST_HOSTS = 500_000
+#: So many templates' results are sent to every executor at most; more are joined by shuffle.
+BROADCAST_TEMPLATES = 500_000
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|textarea|title|iframe)\b.*?(?:</\1\s*>|$)"
@@ -37,6 +37,8 @@ LEAVES = frozenset("p li h1 h2 h3 h4 h5 h6 dt dd td th pre figcaption option hr
 CONTAINERS = frozenset(
     "html head body main article section div nav header footer aside form ul ol dl table thead tbody tfoot blockquote figure "
     "fieldset details dialog menu address select button".split())
+#: Containers that can hold the whole main text.
+FRAMES = frozenset("html body main article section div".split())
 #: Elements, and words in class, id and role, that mark what isn't the page's main text.
 NOT_MAIN = frozenset("head nav header footer aside form dialog menu select button".split())
 NOT_MAIN_NAMES = re.compile(
@@ -110,6 +112,24 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], bool, str]]:
     return [((*(x.label for x in elements), leaf), not (out or any(x.by_tag or x.by_name for x in elements)), text) for elements, leaf, out, text in found]
 
 
+def frame(place: tuple[str, ...]) -> tuple[str, ...]:
+    """The containers of a block that can hold the whole main text; none inside an article."""
+    n = 0
+    for label in place[:-1]:
+        tag = label.split(".")[0]
+        if tag not in FRAMES:
+            break
+        n += 1
+        if tag == "article":
+            break
+    return place[:n]
+
+
+def template(page: str | None) -> str:
+    """The frames of a page's text blocks; pages of one template have the same."""
+    return " ".join(sorted({"/".join(frame(place)) for place, main, _ in blocks(page or "") if main}))
+
+
 def fold(tokens: list[tuple]) -> list[tuple]:
     """Runs of blocks with the same place become one repeated token: (place, repeated, optional, texts)."""
     out: list[tuple] = []
@@ -167,36 +187,46 @@ def main_text(page: str | None, container: str | None) -> str:
     return "\n".join(inside or [text for _, text in found])
 
 
-def with_hosts(pages: DataFrame) -> DataFrame:
+def with_templates(pages: DataFrame) -> DataFrame:
+    """The pages with their host and a hash of their template."""
+
+    @F.arrow_udf("string")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array([template(page.as_py()) for page in batch], pa.string())
+
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
-    return pages.select("page_id", "url", "html", host.alias("host"))
+    return pages.select("page_id", "url", "html", host.alias("host"), F.xxhash64(run("html")).alias("template"))
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """Columns ``host, wrapper, container``, a row for each host, from at most SAMPLE_PAGES of its pages."""
-    order = Window.partitionBy("host").orderBy(F.xxhash64("page_id"), "page_id")
-    sample = with_hosts(pages).select("host", "page_id", "html").withColumn("k", F.row_number().over(order)).where(f"k <= {SAMPLE_PAGES}")
+    """Columns ``host, template, container``, a row for each template of a host.
+
+    Every page has a template here; each is inferred from at most SAMPLE_PAGES of its pages.
+    """
+    order = Window.partitionBy("host", "template").orderBy(F.xxhash64("page_id"), "page_id")
+    sample = with_templates(pages).drop("url").withColumn("k", F.row_number().over(order)).where(f"k <= {SAMPLE_PAGES}")
 
-    def one_host(rows: pd.DataFrame) -> pd.DataFrame:
-        wrapper, container = infer([x or "" for x in rows.sort_values("k")["html"]])
-        return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [wrapper], "container": [container]})
+    def one_template(rows: pd.DataFrame) -> pd.DataFrame:
+        _, container = infer([x or "" for x in rows.sort_values("k")["html"]])
+        return rows[["host", "template"]].head(1).assign(container=container)
 
-    return sample.groupBy("host").applyInPandas(one_host, "host string, wrapper string, container string")
+    return sample.groupBy("host", "template").applyInPandas(one_template, "host string, template long, container string")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Columns ``page_id, url, text``, a row for each page; ``text`` has a line for each block.
 
     Character references are decoded and white space inside a block is one space. NULL or
-    empty pages give an empty text. Pages without a host share one wrapper.
+    empty pages give an empty text. Pages without a host count as one host's.
     """
-    containers = infer_wrappers(pages).select("host", "container").checkpoint()
-    if containers.count() <= BROADCAST_HOSTS:
-        containers = F.broadcast(containers)
+    wrappers = infer_wrappers(pages).checkpoint()
+    if wrappers.count() <= BROADCAST_TEMPLATES:
+        wrappers = F.broadcast(wrappers)
 
     @F.arrow_udf("string")
     def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for page, container in batches:
-            yield pa.array([main_text(p.as_py(), c.as_py()) for p, c in zip(page, container, strict=True)], pa.string())
+        for batch in batches:
+            yield pa.array([main_text(*(x.as_py() for x in row)) for row in zip(*batch, strict=True)], pa.string())
 
-    return with_hosts(pages).join(containers, "host", "left").select("page_id", "url", run("html", "container").alias("text"))
+    return with_templates(pages).join(wrappers, ["host", "template"], "left").select("page_id", "url", run("html", "container").alias("text"))

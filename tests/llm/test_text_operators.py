@@ -170,6 +170,14 @@ def test_names_of_the_page_frame_rule_nothing_out(frame):
     assert html_extract.main_text(page, container).removeprefix("Title\n") == "A text that is long enough."
 
 
+def test_every_template_of_a_host(spark):
+    story = "<body><div class='top'>{0} teaser</div><article><p>Story {0} has a text of its own.</p></article>"
+    rare = "<body><article><p>Short {0}</p></article><div class='text'><main><p>The long text {0} of a rarer template.</p></main></div>"
+    rows = [(i, f"http://a.example/{i}", (rare if i >= 30 else story).format(i)) for i in range(32)]
+    got = {r.page_id: r.text for r in html_extract.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"The long text {i} of a rarer template." if i >= 30 else f"Story {i} has a text of its own." for i in range(32)}
+
+
 def test_personal_data(spark):
     # Made up: addresses, numbers and tokens that belong to nobody.
     text = "é a.b@c.example 1.2.3.256 10.0.0.1 or 4111 1111-11111111 and +49 (30) 1234567, 1234567890123456"
