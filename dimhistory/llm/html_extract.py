@@ -1,10 +1,10 @@
 """Main text of web pages, found with wrappers that are inferred for each template of a host.
 
-Pages of one host with the same frame of containers come from one template. Its wrapper is a union-free regular expression
-over block tags and texts. It starts as the tokens of one page; every further page is
-aligned with it, and where the two differ, the tokens become optional or part of a repeated
-group, and texts that differ become slots. The wrapper shows which element holds the texts
-that change from page to page: the article. Of that element every block is taken, except
+Pages of one host with the same frame of containers come from one template. Its wrapper is a
+sequence of places for text blocks. It starts as the blocks of one page; every further page is
+aligned with it, and blocks that differ in their place are added. Each place collects its
+texts: those that change from page to page fill a slot, others are notices. The element with
+most of the slots' text is the article. Of it every block is taken, except notices and
 menus, forms, adverts, comments and the like inside it.
 """
 
@@ -24,6 +24,8 @@ from pyspark.sql import Window
 
 #: Pages of a template that its wrapper is inferred from at most, chosen by hash.
 SAMPLE_PAGES = 12
+#: With fewer different pages, texts that they share can be chance.
+NOTICE_PAGES = 3
 #: So many templates' results are sent to every executor at most; more are joined by shuffle.
 BROADCAST_TEMPLATES = 500_000
 
@@ -131,13 +133,14 @@ def template(page: str | None) -> str:
 
 
 def fold(tokens: list[tuple]) -> list[tuple]:
-    """Runs of blocks with the same place become one repeated token: (place, repeated, optional, texts)."""
+    """Runs of blocks with the same place become one token: the place, and each text's pages as bits."""
     out: list[tuple] = []
-    for place, repeated, optional, texts in tokens:
-        if out and out[-1][0] == place:
-            out[-1] = (place, True, out[-1][2] and optional, out[-1][3] | texts)
-        else:
-            out.append((place, repeated, optional, texts))
+    for place, texts in tokens:
+        if not out or out[-1][0] != place:
+            out.append((place, {}))
+        merged = out[-1][1]
+        for text, pages in texts.items():
+            merged[text] = merged.get(text, 0) | pages
     return out
 
 
@@ -147,44 +150,51 @@ def align(wrapper: list[tuple], page: list[tuple]) -> list[tuple]:
     matcher = SequenceMatcher(None, [t[0] for t in wrapper], [t[0] for t in page], autojunk=False)
     for what, a, b, c, d in matcher.get_opcodes():
         if what == "equal":
-            merged += [(w[0], w[1] or p[1], w[2] or p[2], w[3] | p[3]) for w, p in zip(wrapper[a:b], page[c:d], strict=True)]
+            merged += [token for both in zip(wrapper[a:b], page[c:d], strict=True) for token in both]
         else:
-            merged += [(place, repeated, True, texts) for place, repeated, _, texts in [*wrapper[a:b], *page[c:d]]]
+            merged += [*wrapper[a:b], *page[c:d]]
     return fold(merged)
 
 
-def infer(pages: list[str]) -> tuple[str, str]:
-    """The wrapper of a host's pages as an expression, and the containers of the main text.
+def infer(pages: list[str]) -> tuple[str, list[str]]:
+    """The containers of the main text in a template's pages, and the notices to leave out there.
 
-    In the expression ``#`` is a slot, ``+`` a repeated and ``?`` an optional block.
+    Pages with equal texts count once. If more text is shared than changes, the pages are
+    versions of one text, and nothing is left out.
     """
+    found = [[(place, text) for place, main, text in blocks(page) if main] for page in pages]
+    found = list({tuple(text for _, text in page): page for page in found}.values())
     wrapper: list[tuple] = []
-    volume: Counter = Counter()
-    for number, page in enumerate(pages):
-        found = blocks(page)
-        tokens = fold([(place, False, False, frozenset([text])) for place, _, text in found])
-        wrapper = align(wrapper, tokens) if number else tokens
-        for place, main, text in found:
-            if main:
-                for depth in range(1, len(place)):
-                    volume[place[:depth]] += len(text)
-    shown = " ".join(
-        f"({'/'.join(filter(None, place))} {'#' if len(texts) > 1 or len(pages) == 1 else next(iter(texts))[:40]}){'+' * repeated}{'?' * optional}"
-        for place, repeated, optional, texts in wrapper)
+    for number, page in enumerate(found):
+        wrapper = align(wrapper, fold([(place, {text: 1 << number}) for place, text in page]))
+    everywhere = (1 << len(found)) - 1 if len(found) >= NOTICE_PAGES else None
+    slots: Counter = Counter()
+    shared: Counter = Counter()
+    notices = []
+    for place, texts in wrapper:
+        for text, on in texts.items():
+            if on == everywhere:
+                notices.append((place, text))
+            for depth in range(1, len(frame(place)) + 1):
+                (shared if on == everywhere else slots)[place[:depth]] += len(text) * on.bit_count()
+    volume = slots or shared
     named = [place for place in volume if re.match(r"(article|main)\b", place[-1])]
     if named:
         best = max(named, key=lambda place: (volume[place], len(place)))
     else:  # the deepest container with nearly all the text that can be main text
         most = max(volume.values(), default=0)
         best = max((place for place in volume if volume[place] >= 0.9 * most), key=len, default=())
-    return shown, "/".join(best)
+    if shared[best] > slots[best]:
+        return "/".join(best), []
+    return "/".join(best), [text for place, text in notices if place[: len(best)] == best]
 
 
-def main_text(page: str | None, container: str | None) -> str:
-    """The blocks inside the container, or of the whole page if it has no such container."""
+def main_text(page: str | None, container: str | None, notices: list[str] | None = None) -> str:
+    """The blocks inside the container, or of the whole page if it has no such container, without notices."""
     found = [("/".join(place), text) for place, main, text in blocks(page or "") if main]
     inside = [text for place, text in found if container and f"{place}/".startswith(f"{container}/")]
-    return "\n".join(inside or [text for _, text in found])
+    left_out = set(notices or ())
+    return "\n".join(text for text in inside or [text for _, text in found] if text not in left_out)
 
 
 def with_templates(pages: DataFrame) -> DataFrame:
@@ -200,7 +210,7 @@ def with_templates(pages: DataFrame) -> DataFrame:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """Columns ``host, template, container``, a row for each template of a host.
+    """Columns ``host, template, container, notices``, a row for each template of a host.
 
     Every page has a template here; each is inferred from at most SAMPLE_PAGES of its pages.
     """
@@ -208,10 +218,10 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     sample = with_templates(pages).drop("url").withColumn("k", F.row_number().over(order)).where(f"k <= {SAMPLE_PAGES}")
 
     def one_template(rows: pd.DataFrame) -> pd.DataFrame:
-        _, container = infer([x or "" for x in rows.sort_values("k")["html"]])
-        return rows[["host", "template"]].head(1).assign(container=container)
+        container, notices = infer([x or "" for x in rows.sort_values("k")["html"]])
+        return rows[["host", "template"]].head(1).assign(container=container, notices=[notices])
 
-    return sample.groupBy("host", "template").applyInPandas(one_template, "host string, template long, container string")
+    return sample.groupBy("host", "template").applyInPandas(one_template, "host string, template long, container string, notices array<string>")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -225,8 +235,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         wrappers = F.broadcast(wrappers)
 
     @F.arrow_udf("string")
-    def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def run(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for batch in batches:
             yield pa.array([main_text(*(x.as_py() for x in row)) for row in zip(*batch, strict=True)], pa.string())
 
-    return with_templates(pages).join(wrappers, ["host", "template"], "left").select("page_id", "url", run("html", "container").alias("text"))
+    return with_templates(pages).join(wrappers, ["host", "template"], "left").select("page_id", "url", run("html", "container", "notices").alias("text"))

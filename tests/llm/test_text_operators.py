@@ -151,10 +151,10 @@ def test_near_duplicate_groups(spark):
 
 def test_main_text(spark):
     page = """<html><head><title>no</title></head><body><nav><li>no</li></nav><div class="page"><h1>Title {0}</h1><p>One &amp; <b>two
-      {0}<p>three<script>var a = "<p>no</p>";</script></p><aside>no</aside><form>no</form><div class="comments"><p>no {0}</p></div></div><footer>no</footer>"""
+      {0}<p>three {0}<script>var a = "<p>no</p>";</script></p><aside>no</aside><form>no</form><div class="comments"><p>no {0}</p></div></div><footer>no</footer>"""
     rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(4)] + [(4, None, None), (5, "bad", "<p>only"), (6, "http://b.example", "")]
     got = {r.page_id: r.text for r in html_extract.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert got == {i: f"Title {i}\nOne & two {i}\nthree" for i in range(4)} | {4: "", 5: "only", 6: ""}
+    assert got == {i: f"Title {i}\nOne & two {i}\nthree {i}" for i in range(4)} | {4: "", 5: "only", 6: ""}
 
 
 @pytest.mark.parametrize("frame", [
@@ -166,7 +166,7 @@ def test_main_text(spark):
 ])
 def test_names_of_the_page_frame_rule_nothing_out(frame):
     page = "<html>" + frame.format('<p>A text that is long enough.</p><div class="comments"><article class="comment"><p>no</p></article></div>') + '<div class="sidebar"><p>no</p></div>'
-    _, container = html_extract.infer([page])
+    container, _ = html_extract.infer([page])
     assert html_extract.main_text(page, container).removeprefix("Title\n") == "A text that is long enough."
 
 
@@ -178,6 +178,15 @@ def test_every_template_of_a_host(spark):
     assert got == {i: f"The long text {i} of a rarer template." if i >= 30 else f"Story {i} has a text of its own." for i in range(32)}
 
 
+def test_notices_on_every_page_are_left_out():
+    pages = [f"<body><article><p>Story {i} has a text of its own.</p><p>Read our terms.</p></article>" for i in range(4)]
+    container, notices = html_extract.infer(pages)
+    assert [html_extract.main_text(page, container, notices) for page in pages] == [f"Story {i} has a text of its own." for i in range(4)]
+    # Versions of one text share most of it, which makes no notices.
+    versions = [f"<article><p>A long text that all versions have.</p><p>{i}</p></article>" for i in range(4)]
+    assert html_extract.infer(versions) == ("article", [])
+
+
 def test_personal_data(spark):
     # Made up: addresses, numbers and tokens that belong to nobody.
     text = "é a.b@c.example 1.2.3.256 10.0.0.1 or 4111 1111-11111111 and +49 (30) 1234567, 1234567890123456"
