@@ -14,13 +14,16 @@ from dimhistory.llm.byte_pairs import Tokenizer
 from dimhistory.llm.decontaminate import find_benchmark_passages
 from dimhistory.llm.html_extract import extract_main_text
 from dimhistory.llm.language_id import identify, learn_dictionaries
+from dimhistory.llm.lexical_search import rank_documents
 from dimhistory.llm.line_dedup import dedup_lines
 from dimhistory.llm.personal_data import PATTERNS, find_personal_data
 from dimhistory.llm.quality_rules import judge
 from dimhistory.llm.simhash_dedup import near_duplicate_groups
 from dimhistory.llm.suffix_dedup import remove_repeated_strings
+from dimhistory.llm.token_alignment import align_tokens
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -107,3 +110,16 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(places(*PATTERNS), 256).alias("base_sha256"), places(*PATTERNS, "secret").alias("spans"),
     )
+
+
+def benchmark_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The documents that share the most telling words with each benchmark item."""
+    return rank_documents(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, with a digest of the groups."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    digest = lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+    aligned = align_tokens(table(spark, source_dir, "documents"), os.path.join(folder, TOKENIZER_FILE), os.path.join(folder, PIECE_FILE), keep=digest)
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
