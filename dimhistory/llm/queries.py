@@ -21,6 +21,7 @@ from dimhistory.llm.quality_rules import judge
 from dimhistory.llm.simhash_dedup import near_duplicate_groups
 from dimhistory.llm.suffix_dedup import remove_repeated_strings
 from dimhistory.llm.token_alignment import align_tokens
+from dimhistory.llm.toxicity import learn, toxicity
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
@@ -123,3 +124,15 @@ def aligned_tokens(spark: SparkSession, source_dir: str, folder: str | None = No
     digest = lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))
     aligned = align_tokens(table(spark, source_dir, "documents"), os.path.join(folder, TOKENIZER_FILE), os.path.join(folder, PIECE_FILE), keep=digest)
     return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The toxicity score of every document, learned from four fifths of the labels.
+
+    ``held_out`` marks the fifth that wasn't learned from, to measure accuracy on.
+    """
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+    docs = table(spark, source_dir, "documents")
+    model = learn(docs, table(spark, source_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity(docs, "text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
