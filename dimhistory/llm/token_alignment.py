@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,11 @@ CHARS_AT_ONCE = 1 << 20
 HOT_SHARE = 1e-5
 #: Marks a space in the second tokenizer's pieces.
 SPACE = "▁"
+#: Cuts a text before each space that follows another character than white space. Tokens of both
+#: tokenizers end there, so a word's tokens and groups are the same in any text.
+WORDS = re.compile(r"(?<=\S)(?= )").split
+#: Aligned words that a task keeps at once.
+WORDS_KEPT = 400_000
 
 ALIGNED = "n_a long, n_b long, n_groups long, groups string, same array<int>, times array<int>, pairs array<long>, pair_times array<int>"
 
@@ -59,14 +66,30 @@ class Vocabularies:
         # Byte pieces first, so that an ordinary piece of the same bytes takes their place.
         by_bytes = {self.bytes_b[n]: n for n in sorted(range(b.get_piece_size()), key=lambda n: (not b.is_byte(n), -n))}
         self.same = np.array([by_bytes.get(x, -1) for x in self.bytes_a])
+        if any(re.search(f"[^{SPACE}]{SPACE}", b.id_to_piece(n)) for n in range(b.get_piece_size())):
+            raise ValueError("the second tokenizer joins words")
+        self.space = b.piece_to_id(SPACE)
+        self.known: dict[str, tuple | None] = {}
         # An id as text with what may follow it: first ids with "," or "|", then second ids with "," or ";".
         self.written = [f"{n}{sign}" for size, signs in ((len(self.bytes_a), ",|"), (len(self.bytes_b), ",;")) for sign in signs for n in range(size)]
 
-    def align(self, text: str, a: np.ndarray, b: np.ndarray) -> tuple | None:
-        """Number of groups, the groups as text, and the last token pair of each group; None if bytes are lost."""
-        whole = text.encode()
-        if b"".join(map(self.bytes_a.__getitem__, a.tolist())) != whole or b"".join(map(self.bytes_b.__getitem__, b.tolist())) != whole:
-            return None
+    def align(self, words: list[str]) -> Iterator[tuple | None]:
+        """For each word, a space in front: the numbers of its tokens and groups, its groups as text, and the linked ids.
+
+        Groups of one token each with equal bytes come as first ids, the other links as pairs, both
+        as bytes. None stands for a word that a tokenizer alters.
+        """
+        if not words:
+            return
+        ids_a = [x.ids for x in self.a.encode_batch_fast(words, add_special_tokens=False)]
+        # The second tokenizer adds the space itself, but not to nothing.
+        ids_b = [x or [self.space] for x in self.b.encode([word[1:] for word in words], num_threads=1)]
+        whole = [
+            b"".join(map(self.bytes_a.__getitem__, x)) == b"".join(map(self.bytes_b.__getitem__, y)) == word.encode()
+            for word, x, y in zip(words, ids_a, ids_b, strict=True)
+        ]
+        ids_a, ids_b = ([x for x, fits in zip(ids, whole, strict=True) if fits] for ids in (ids_a, ids_b))
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (ids_a, ids_b))
         ends_a, ends_b = np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b])
         at = np.searchsorted(ends_b, ends_a)
         both = ends_b[at] == ends_a
@@ -77,10 +100,38 @@ class Vocabularies:
         # Tokens in writing order: each group's first ids, then its second ids.
         order = np.empty(len(a) + len(b), np.int64)
         group_a, group_b = np.cumsum(both) - both, np.cumsum(closes) - closes
-        before_b, before_a = np.append(0, last_b + 1), last_a + 1
-        order[np.arange(len(a)) + before_b[group_a]] = a + both * n_a
-        order[np.arange(len(b)) + before_a[group_b]] = b + 2 * n_a + closes * n_b
-        return len(last_a), "".join(map(self.written.__getitem__, order.tolist()))[:-1], a[last_a], b[last_b]
+        order[np.arange(len(a)) + np.append(0, last_b + 1)[group_a]] = a + both * n_a
+        order[np.arange(len(b)) + last_a[group_b] + 1] = b + 2 * n_a + closes * n_b
+        written = [*map(self.written.__getitem__, order.tolist())]
+        left, right = a[last_a], b[last_b]
+        equal = self.same[left] == right
+        regular, pairs = left[equal].tobytes(), (left[~equal] << 32 | right[~equal]).tobytes()
+        # Words end where groups end: how many tokens, groups and equal groups there are up to each word's end.
+        to_a, to_b = (np.cumsum([0, *map(len, ids)]) for ids in (ids_a, ids_b))
+        to_group = np.append(0, np.cumsum(both))[to_a]
+        to_equal = np.append(0, np.cumsum(equal))[to_group]
+        spans = pairwise(zip(to_a.tolist(), to_b.tolist(), to_group.tolist(), to_equal.tolist(), strict=True))
+        for fits in whole:
+            if not fits:
+                yield None
+                continue
+            (a0, b0, g0, e0), (a1, b1, g1, e1) = next(spans)
+            yield a1 - a0, b1 - b0, g1 - g0, "".join(written[a0 + b0 : a1 + b1])[:-1], regular[8 * e0 : 8 * e1], pairs[8 * (g0 - e0) : 8 * (g1 - e1)]
+
+    def align_texts(self, texts: list[str | None]) -> Iterator[tuple]:
+        """For each text the values of ALIGNED."""
+        split = [WORDS(" " + text) if text else [] for text in texts]
+        if len(self.known) > WORDS_KEPT:
+            self.known.clear()
+        new = [*set().union(*split).difference(self.known)]
+        self.known.update(zip(new, self.align(new), strict=True))
+        for words in split:
+            found = [*map(self.known.__getitem__, words)]
+            if not found or None in found:
+                yield 0, 0, 0, "", *_counted(b""), *_counted(b"")
+                continue
+            n_a, n_b, n_groups, groups, regular, pairs = zip(*found, strict=True)
+            yield sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), *_counted(b"".join(regular)), *_counted(b"".join(pairs))
 
 
 @cache
@@ -88,25 +139,8 @@ def _loaded(first: str, second: bytes) -> Vocabularies:
     return Vocabularies(first, second)
 
 
-def _counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(values, return_counts=True)
-
-
-def _aligned(texts: list[str | None], model: Vocabularies) -> Iterator[tuple]:
-    """For each text the values of ALIGNED."""
-    nothing = np.empty(0, np.int64)
-    full = [t for t in texts if t]
-    firsts = iter(model.a.encode_batch_fast([" " + t for t in full], add_special_tokens=False))
-    seconds = iter(model.b.encode(full, num_threads=1))
-    for text in texts:
-        a, b = (np.array(next(firsts).ids, np.int64), np.array(next(seconds), np.int64)) if text else (nothing, nothing)
-        found = model.align(" " + text, a, b) if text else None
-        if found is None:
-            yield 0, 0, 0, "", nothing, nothing, nothing, nothing
-            continue
-        n, groups, left, right = found
-        regular = model.same[left] == right
-        yield len(a), len(b), n, groups, *_counted(left[regular]), *_counted(left[~regular] << 32 | right[~regular])
+def _counted(values: bytes) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(np.frombuffer(values, np.int64), return_counts=True)
 
 
 def _lists(values: tuple, kind: pa.DataType) -> pa.Array:
@@ -121,7 +155,7 @@ def _encoded(docs: DataFrame, first: str, second: str) -> DataFrame:
     names = ["doc_id", *(part.split()[0] for part in ALIGNED.split(", "))]
 
     def batch_of(ids: pa.Array, texts: list[str | None]) -> pa.RecordBatch:
-        columns = [*zip(*_aligned(texts, _loaded(*files.value)), strict=True)]
+        columns = [*zip(*_loaded(*files.value).align_texts(texts), strict=True)]
         arrays = [ids, *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.string())]
         arrays += [_lists(c, kind) for c, kind in zip(columns[4:], (pa.int32(), pa.int32(), pa.int64(), pa.int32()), strict=True)]
         return pa.RecordBatch.from_arrays(arrays, names)
