@@ -19,6 +19,7 @@ from dimhistory.operators.cumulative import (
     snapshot_schema,
 )
 from dimhistory.operators.checks import with_checked_labels
+from dimhistory.operators.compaction import compact
 from dimhistory.operators.tables import (
     committed_periods,
     last_complete_period,
@@ -115,6 +116,11 @@ def resume_load(spark: SparkSession, facts: DataFrame, path: str,
     return read_snapshots(spark, path)
 
 
+def compact_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    """Merges the small files of every stored season and reports its files before and after."""
+    return compact(spark, path, SNAPSHOT_SCHEMA, PARTITION, ("player_id",))
+
+
 def player_snapshot_step(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loads 2022 from the stored 2021 snapshot and the 2022 facts; returns the 2022 rows."""
     work = new_work_dir(spark, "player_snapshot_step")
