@@ -28,8 +28,8 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 PLAIN = r"[\t\n\r -~\u00c0-\u024f]*"
 PLAIN_SPLIT = r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"
 #: Encoded words that a task keeps at once, and characters that it splits at once.
-WORDS_KEPT = 1_000_000
-CHARS_AT_ONCE = 1 << 22
+WORDS_KEPT = 500_000
+CHARS_AT_ONCE = 1 << 21
 NOWHERE = np.empty(0, np.int64)
 
 
@@ -161,18 +161,7 @@ class Tokenizer:
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             model = _loaded(definition.value)
             for texts in batches:
-                out: list[bytes] = []
-                block: list[str] = []
-                chars = 0
-                for t in texts:
-                    block.append(t.as_py() or "")
-                    chars += len(block[-1])
-                    if chars >= CHARS_AT_ONCE:
-                        out += model.encode(block)
-                        block, chars = [], 0
-                out += model.encode(block)
-                offsets = np.cumsum([0, *(len(x) // 4 for x in out)], dtype=np.int32)
-                yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(out), np.int32)))
+                yield _id_lists([x for block in _blocks(texts) for x in model.encode(block)])
 
         return run(text)
 
@@ -187,3 +176,35 @@ class Tokenizer:
                 yield pa.array([model.decode(x.values.to_pylist() if x.is_valid else []) for x in lists], pa.string())
 
         return run(ids)
+
+    def encode_and_decode(self, text: Column | str) -> Column:
+        """A struct of the token ids ``ids`` and the text ``decoded`` from them, made by one worker with one vocabulary."""
+        definition = self.definition
+
+        @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+        def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            model = _loaded(definition.value)
+            for texts in batches:
+                ids = [x for block in _blocks(texts) for x in model.encode(block)]
+                decoded = pa.array([model.decode(np.frombuffer(x, np.int32).tolist()) for x in ids], pa.string())
+                yield pa.StructArray.from_arrays([_id_lists(ids), decoded], ["ids", "decoded"])
+
+        return run(text)
+
+
+def _blocks(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts, NULL as empty, in lists of bounded size."""
+    block: list[str] = []
+    chars = 0
+    for t in texts:
+        block.append(t.as_py() or "")
+        chars += len(block[-1])
+        if chars >= CHARS_AT_ONCE:
+            yield block
+            block, chars = [], 0
+    yield block
+
+
+def _id_lists(ids: list[bytes]) -> pa.Array:
+    offsets = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), np.int32)))

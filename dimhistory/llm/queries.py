@@ -54,12 +54,10 @@ def benchmark_hits(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the text decoded from them."""
-    model = tokenizer(spark)
-    ids = table(spark, source_dir, "documents").select("doc_id", model.encode("text").alias("ids"))
-    both = ids.select("doc_id", "ids", model.decode("ids").alias("decoded"))
+    both = table(spark, source_dir, "documents").select("doc_id", tokenizer(spark).encode_and_decode("text").alias("of"))
     return both.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+        "doc_id", F.size("of.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("of.ids").cast("array<string>")), 256).alias("ids_sha256"), F.sha2("of.decoded", 256).alias("decoded_sha256"),
     )
 
 

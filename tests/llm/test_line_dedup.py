@@ -4,6 +4,7 @@ import random
 
 import corpus_pipeline
 from dimhistory.llm import line_dedup
+from dimhistory.session import new_work_dir
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -68,10 +69,12 @@ def test_copies_are_found_though_their_lines_go(spark):
     copied = f"{text}\n{notice}\nshort end"
     docs = [(1, "one text, which is all its own, is here\n" + notice), (2, copied), (3, copied), (4, copied), (5, "a short text of its own\n" + notice), (6, notice)]
     frame = spark.createDataFrame([(*d, 5) for d in docs], "doc_id long, text string, n_removed int")
-    got = corpus_pipeline.lines(spark, frame, "")
-    assert got.columns == [*frame.columns, "fingerprint"]
+    folder = new_work_dir(spark, "test_copies")
+    frame.write.parquet(f"{folder}/documents.parquet")
+    got = corpus_pipeline.lines(spark, frame, folder)
+    assert got.columns == frame.columns
     # Only the first copy is left, without the notice; so is a short text that is mostly notice.
-    kept = corpus_pipeline.near_duplicates(spark, got, "")
+    kept = corpus_pipeline.near_duplicates(spark, got, folder)
     assert kept.columns == frame.columns
     assert {r.doc_id: r.text for r in kept.collect()} == {1: docs[0][1], 2: f"{text}\nshort end", 5: "a short text of its own"}
 

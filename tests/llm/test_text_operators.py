@@ -122,6 +122,8 @@ def test_byte_pairs_equal_the_tokenizer_library(spark):
     for r in ids.select("doc_id", "ids", model.decode("ids").alias("text")).collect():
         assert r.ids == library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
         assert r.text == (texts[r.doc_id] or "")
+    both = spark.createDataFrame([*enumerate(texts)], TEXTS).select("doc_id", model.encode_and_decode("text").alias("of")).collect()
+    assert all((r.of.ids, r.of.decoded) == (library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids, texts[r.doc_id] or "") for r in both)
 
 
 def test_fingerprints_and_links(spark):
