@@ -1,30 +1,51 @@
 """Running season totals per player from the box-score stream.
 
-Every line is stored with its batch, whatever the order in which files land. Lines
-that arrive more than seven days after their event go to the late table and never
-count. Resent lines are copies, so the readers keep one of each log_id; a watermark
-would instead drop the lines of files that land out of order.
+Lines are stored by batch and by bucket of their player, whatever the order in which files
+land. Lines that arrive more than seven days after their event go to the late table and never
+count. A batch then renews the totals of the buckets it touches, from one copy of each log_id in
+them; a watermark would instead drop the lines of files that land out of order.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from dimhistory.plans.games import GAME_COLUMNS, too_late
 from dimhistory.sources import GAME_LOGS_SCHEMA
+from dimhistory.streaming.buckets import BUCKET, bucket_of, read_buckets, touched_buckets, write_buckets
 
 LATE_COLUMNS = [*GAME_COLUMNS, "delay_seconds"]
 
 
-def apply_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+TOTALS_SCHEMA = T.StructType([
+    T.StructField(name, T.IntegerType() if name == "season" else T.LongType()) for name in ("player_id", "season", "games", "pts", "reb", "ast", "lines")
+])
+
+
+def season_totals(lines: DataFrame) -> DataFrame:
+    """Totals per player and season over lines that may be resent."""
+    return lines.select(*GAME_COLUMNS).dropDuplicates(["log_id"]).groupBy("player_id", "season").agg(
+        F.count_distinct("game_id").alias("games"),
+        *[F.coalesce(F.sum(F.col(c).cast("bigint")), F.lit(0).cast("bigint")).alias(c) for c in ("pts", "reb", "ast")],
+        F.count(F.lit(1)).alias("lines"),
+    )
+
+
+def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
     lines = batch.select(*GAME_COLUMNS).persist()
     delay = F.timestamp_diff("SECOND", F.col("event_time"), F.col("ingested_at")).cast("bigint")
     lines.where(too_late()).select(*GAME_COLUMNS, delay.alias("delay_seconds")).write.mode("overwrite").parquet(
         f"{root}/late/batch={batch_id}"
     )
-    lines.where(~too_late()).write.mode("overwrite").parquet(f"{root}/counted/batch={batch_id}")
+    counted = lines.where(~too_late())
+    touched = touched_buckets(counted)
+    if touched:
+        counted.withColumn(BUCKET, bucket_of()).repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(f"{root}/counted/batch={batch_id}")
+        so_far = spark.read.parquet(f"{root}/counted").where((F.col("batch") <= batch_id) & F.col(BUCKET).isin(touched))
+        write_buckets(spark, season_totals(so_far), f"{root}/totals", batch_id, touched)
     lines.unpersist()
 
 
@@ -35,7 +56,7 @@ def start_game_stream(spark: SparkSession, landing: str, root: str, files_per_ba
         .parquet(landing)
     )
     return (
-        stream.writeStream.foreachBatch(lambda df, batch_id: apply_batch(df, batch_id, root))
+        stream.writeStream.foreachBatch(lambda df, batch_id: apply_batch(spark, df, batch_id, root))
         .option("checkpointLocation", f"{root}/_progress")
         .trigger(availableNow=True)
         .start()
@@ -43,13 +64,8 @@ def start_game_stream(spark: SparkSession, landing: str, root: str, files_per_ba
 
 
 def totals(spark: SparkSession, root: str) -> DataFrame:
-    """Season totals over every counted line so far."""
-    lines = spark.read.schema(GAME_LOGS_SCHEMA).parquet(f"{root}/counted").select(*GAME_COLUMNS).dropDuplicates(["log_id"])
-    return lines.groupBy("player_id", "season").agg(
-        F.count_distinct("game_id").alias("games"),
-        *[F.coalesce(F.sum(F.col(c).cast("bigint")), F.lit(0).cast("bigint")).alias(c) for c in ("pts", "reb", "ast")],
-        F.count(F.lit(1)).alias("lines"),
-    )
+    """The season totals as of the last batch."""
+    return read_buckets(spark, f"{root}/totals", TOTALS_SCHEMA)
 
 
 def late_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -13,12 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dimhistory.plans.profiles import STORED_SCHEMA, current_view, upsert
 from dimhistory.sources import PLAYER_PROFILES_SCHEMA
-from dimhistory.streaming.generations import latest, latest_before, write_generation
+from dimhistory.streaming.buckets import read_buckets, touched_buckets, write_buckets
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str) -> None:
-    stored = latest_before(spark, table, STORED_SCHEMA, batch_id)
-    write_generation(spark, upsert(stored, batch), table, batch_id)
+    touched = touched_buckets(batch)
+    if touched:
+        write_buckets(spark, upsert(read_buckets(spark, table, STORED_SCHEMA, batch_id, touched), batch), table, batch_id, touched)
 
 
 def start_profile_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
@@ -37,7 +38,4 @@ def start_profile_stream(spark: SparkSession, landing: str, table: str, checkpoi
 
 
 def current_profiles(spark: SparkSession, table: str) -> DataFrame:
-    stored = latest(spark, table, STORED_SCHEMA)
-    if stored is None:
-        return current_view(spark.createDataFrame([], STORED_SCHEMA))
-    return current_view(stored)
+    return current_view(read_buckets(spark, table, STORED_SCHEMA))
