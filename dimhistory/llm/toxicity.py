@@ -27,7 +27,7 @@ DECAY = 0.5
 #: Subsequences are told apart by so many bits of a hash.
 BITS = 20
 #: Documents of each class that the model is fitted on at most, picked by a hash of their ids, and their greatest length.
-SAMPLE, SAMPLE_CHARS = 1200, 30_000
+SAMPLE, SAMPLE_CHARS = 1000, 20_000
 LANDMARKS, ROUNDS, MARGIN_COST = 600, 3, 10.0
 #: So many of a text's highest stretches that don't overlap decide about it.
 PEAKS = 3
@@ -54,12 +54,12 @@ def _characters(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _subsequences(characters: np.ndarray) -> Iterator[np.ndarray]:
-    """For each pattern of positions the hashed subsequence that starts at each character."""
-    n = max(0, len(characters) - SPAN)
+    """For each pattern of positions the hashed subsequence that starts at each character (along the last axis)."""
+    n = max(0, characters.shape[-1] - SPAN)
     for pattern in PATTERNS:
-        found = np.zeros(n, np.uint64)
+        found = np.zeros((*characters.shape[:-1], n), np.uint64)
         for at in pattern:
-            found = found * np.uint64(1_000_003) ^ characters[at : at + n]
+            found = found * np.uint64(1_000_003) ^ characters[..., at : at + n]
         yield (found * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - BITS)).astype(np.int64)
 
 
@@ -132,11 +132,11 @@ def fit(texts: list[str], toxic: np.ndarray, prevalence: float) -> Model:
     learned = [t for t, use in zip(texts, fitted, strict=True) if use]
     characters, ends = _characters(learned)
     starts = np.append(0, ends[:-1])
-    found = np.array([*_subsequences(np.append(characters, np.full(SPAN + STRETCH, 32, np.uint64)))])
+    characters = np.append(characters, np.full(SPAN + STRETCH, 32, np.uint64))
     # First guess: how much more often a subsequence stands in toxic texts than in others.
     seen = np.zeros((2, 1 << BITS))
     for a, b, is_toxic in zip(starts, ends, label, strict=True):
-        seen[int(is_toxic), np.unique(found[:, a:b])] += 1
+        seen[int(is_toxic), np.unique(np.concatenate([*_subsequences(characters[a : b + SPAN])]))] += 1
     table = np.log((seen[1] + 0.5) / (label.sum() + 1)) - np.log((seen[0] + 0.5) / ((~label).sum() + 1))
     table[seen[1] < 3] = np.minimum(table[seen[1] < 3], 0)
     rng = np.random.default_rng(0)
@@ -148,22 +148,22 @@ def fit(texts: list[str], toxic: np.ndarray, prevalence: float) -> Model:
         at = np.concatenate([peaks, others])
         marks = np.concatenate([label, np.zeros(len(others), bool)])
         others = np.concatenate([others, peaks[clean]])  # what was mistaken once stays an example
-        stretches = found[:, at[:, None] + np.arange(STRETCH)].transpose(1, 0, 2).reshape(len(at), -1)
+        stretches = np.concatenate([*_subsequences(characters[at[:, None] + np.arange(STRETCH + SPAN)])], axis=1)
         landmarks = np.concatenate([rng.permutation(np.flatnonzero(marks))[: LANDMARKS // 2], rng.permutation(np.flatnonzero(~marks))[: LANDMARKS // 2]])
         used, place = np.unique(stretches[landmarks], return_inverse=True)
-        held = np.zeros((len(used) + 1, len(landmarks)))
+        held = np.zeros((len(used) + 1, len(landmarks)), np.float32)
         np.add.at(held, (place.reshape(len(landmarks), -1), np.arange(len(landmarks))[:, None]), weight)
         slots = np.full(1 << BITS, len(used))  # the last row of ``held`` stands for what no landmark has
         slots[used] = np.arange(len(used))
         kernel = np.array([weight @ held[slots[row]] for row in stretches])
-        values, vectors = np.linalg.eigh(held.T @ held)
+        values, vectors = np.linalg.eigh((held.T @ held).astype(float))
         large = values > values[-1] * 1e-4
         scale = np.sqrt((held**2).sum(0).mean())
-        basis = vectors[:, large] / np.sqrt(values[large]) / scale
+        basis = (vectors[:, large] / np.sqrt(values[large]) / scale).astype(np.float32)
         share = np.where(marks, 0.5 / marks.sum(), 0.5 / (~marks).sum()) * len(marks)
-        solution = _newton(np.c_[kernel @ basis, np.ones(len(kernel))], marks, share)
+        solution = _newton(np.c_[(kernel @ basis).astype(float), np.ones(len(kernel))], marks, share)
         table = np.zeros(1 << BITS)
-        table[used] = held[:-1] @ (basis @ solution[:-1])
+        table[used] = held[:-1] @ (basis @ solution[:-1].astype(np.float32))
     table = table.astype(np.float32)
     judged = [t for t, use in zip(texts, fitted, strict=True) if not use or fitted.all()]
     label = toxic[~fitted] if not fitted.all() else toxic
