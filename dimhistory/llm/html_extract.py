@@ -5,14 +5,16 @@ sequence of places for text blocks. It starts as the blocks of one page; every f
 aligned with it, and blocks that differ in their place are added. Each place collects its
 texts: those that change from page to page fill a slot, others are notices. The element with
 most of the slots' text is the article. Of it every block is taken, except notices and
-menus, forms, adverts, comments and the like inside it.
+menus, forms, adverts, comments and the like inside it. Some names, such as ``alert`` or
+``related``, mark article text on one site and a notice on another: there the template's pages
+decide by whether the text in that place changes.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
@@ -31,7 +33,7 @@ BROADCAST_TEMPLATES = 500_000
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|textarea|title|iframe)\b.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<", re.S | re.I)
+    r"|<(/?)([a-zA-Z][\w:-]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^<>])*+)>|<[!?][^>]*>|[^<]+|<", re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 #: Elements that end a text block without holding other blocks.
@@ -44,74 +46,87 @@ FRAMES = frozenset("html body main article section div".split())
 #: Elements, and words in class, id and role, that mark what isn't the page's main text.
 NOT_MAIN = frozenset("head nav header footer aside form dialog menu select button".split())
 NOT_MAIN_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|sidebar|side|menu|nav\w*|"
-    r"breadcrumbs?|comments?|replies|disqus\w*|respond|footer|header|masthead|share|sharing|social|related|newsletter|subscribe|signup|login|search)(?:$|[\s_-])", re.I)
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|popup|modal|sidebar|menu|nav\w*|"
+    r"breadcrumbs?|comments?|replies|disqus\w*|respond|footer|masthead|share|sharing|social|newsletter|subscribe|signup|login)(?:$|[\s_-])", re.I)
+#: Words that can as well name a part of the article.
+DOUBTFUL_NAMES = re.compile(r"(?:^|[\s_-])(?:banner|notice|alert|side|header|related|search)(?:$|[\s_-])", re.I)
+MAIN, DOUBTFUL, OUT = range(3)
 
 
 class Element:
-    """An open container: its tag, label, what rules it out, and the characters of text in it."""
+    """An open container: its tag, label, whether its tag and its names rule it out, and the characters of text in it."""
 
-    def __init__(self, tag: str, label: str, by_tag: bool, by_name: bool):
+    def __init__(self, tag: str, label: str, by_tag: int, by_name: int):
         self.tag, self.label, self.by_tag, self.by_name, self.chars = tag, label, by_tag, by_name, 0
 
 
-def blocks(page: str) -> list[tuple[tuple[str, ...], bool, str]]:
-    """Each text block's containers (with class and id), whether it can be main text, and its text.
+def blocks(page: str) -> list[tuple[tuple[str, ...], int, str]]:
+    """Each text block's containers (with class and id), whether it is MAIN, DOUBTFUL or OUT, and its text.
 
     Names rule out parts of a page, not its frame: the page itself, ``main``, an ``article``
-    that is in no other, and what holds ``main``, the ``h1`` or an article with most of the text.
+    that is in no other, and what holds ``main``, the ``h1`` or an article with most of the text. Doubtful blocks that are mostly links are out.
     """
     path: list[Element] = []
-    found: list[tuple[tuple[Element, ...], str, bool, str]] = []
+    found: list[tuple[tuple[Element, ...], str, int, bool, str]] = []
     articles: list[tuple[Element, ...]] = []
     texts: list[str] = []
-    leaf, leaf_out = "", False
+    leaf, leaf_out = "", MAIN
+    in_link, linked = False, 0
 
     def block():
+        nonlocal linked
         text = " ".join(html.unescape("".join(texts)).split())
         texts.clear()
         if text:
-            found.append((tuple(path), leaf, leaf_out, text))
+            found.append((tuple(path), leaf, leaf_out, 2 * linked > len(text), text))
             for element in path:
                 element.chars += len(text)
+        linked = 0
 
     for m in TOKEN.finditer(page):
         tag = (m[3] or "").lower()
         if not tag:
             if m[0][0] != "<" or m[0] == "<":
                 texts.append(m[0])
+                linked += in_link * len(m[0])
             continue
+        if tag == "a":
+            in_link = not m[2]
         if tag == "br":
             texts.append(" ")
         if tag not in LEAVES and tag not in CONTAINERS:
             continue
         block()
-        leaf, leaf_out = "", False
+        leaf, leaf_out = "", MAIN
         if m[2]:
             if any(x.tag == tag for x in path):
                 while path.pop().tag != tag:
                     pass
             continue
         names = " ".join(a or b or c for a, b, c in NAMES.findall(m[4]))
-        by_name = bool(names and NOT_MAIN_NAMES.search(names))
+        by_name = OUT if NOT_MAIN_NAMES.search(names) else DOUBTFUL if DOUBTFUL_NAMES.search(names) else MAIN
         label = f"{tag}.{'.'.join(names.split())}" if names and not any(c.isdigit() for c in names) else tag
         if tag in ("h1", "main"):
             for element in path:
-                element.by_name = False
+                element.by_name = MAIN
         if tag in LEAVES:
-            leaf, leaf_out = label, by_name and tag != "h1"
+            leaf, leaf_out = label, MAIN if tag == "h1" else by_name
             continue
         outer_article = tag == "article" and not any(x.tag == "article" for x in path)
-        path.append(Element(tag, label, tag in NOT_MAIN, by_name and not (outer_article or tag in ("html", "body", "main"))))
+        path.append(Element(tag, label, OUT if tag in NOT_MAIN else MAIN, MAIN if outer_article or tag in ("html", "body", "main") else by_name))
         if outer_article:
             articles.append(tuple(path))
     block()
-    total = sum(len(text) for elements, _, _, text in found if not any(x.by_tag for x in elements))
+    total = sum(len(text) for elements, *_, text in found if not any(x.by_tag for x in elements))
     for *holders, article in articles:
         if 2 * article.chars > total:
             for element in holders:
-                element.by_name = False
-    return [((*(x.label for x in elements), leaf), not (out or any(x.by_tag or x.by_name for x in elements)), text) for elements, leaf, out, text in found]
+                element.by_name = MAIN
+    out = []
+    for elements, leaf, use, links, text in found:
+        use = max(use, *(max(x.by_tag, x.by_name) for x in elements), MAIN)
+        out.append(((*(x.label for x in elements), leaf), OUT if use == DOUBTFUL and links else use, text))
+    return out
 
 
 def frame(place: tuple[str, ...]) -> tuple[str, ...]:
@@ -129,7 +144,7 @@ def frame(place: tuple[str, ...]) -> tuple[str, ...]:
 
 def template(page: str | None) -> str:
     """The frames of a page's text blocks; pages of one template have the same."""
-    return " ".join(sorted({"/".join(frame(place)) for place, main, _ in blocks(page or "") if main}))
+    return " ".join(sorted({"/".join(frame(place)) for place, use, _ in blocks(page or "") if use == MAIN}))
 
 
 def fold(tokens: list[tuple]) -> list[tuple]:
@@ -156,13 +171,28 @@ def align(wrapper: list[tuple], page: list[tuple]) -> list[tuple]:
     return fold(merged)
 
 
+def changing_places(pages: list[list[tuple]]) -> list[str]:
+    """The places of doubtful blocks whose text is another on every page that has it, which makes it article text."""
+    texts: defaultdict = defaultdict(Counter)
+    for page in {tuple(page) for page in pages}:
+        for place, text in {(place, text) for place, use, text in page if use == DOUBTFUL}:
+            texts["/".join(place)][text] += 1
+    return sorted(place for place, found in texts.items() if len(found) > 1 and max(found.values()) == 1)
+
+
 def infer(pages: list[str]) -> tuple[str, list[str]]:
-    """The containers of the main text in a template's pages, and the notices to leave out there.
+    """The containers of the main text in a template's pages, and the notices to leave out there."""
+    return infer_from_blocks([blocks(page) for page in pages])
+
+
+def infer_from_blocks(pages: list[list[tuple]]) -> tuple[str, list[str]]:
+    """As :func:`infer`, from the blocks of each page.
 
     Pages with equal texts count once. If more text is shared than changes, the pages are
-    versions of one text, and nothing is left out.
+    versions of one text, and nothing is left out. Headings are never notices: many articles
+    have a section of the same name.
     """
-    found = [[(place, text) for place, main, text in blocks(page) if main] for page in pages]
+    found = [[(place, text) for place, use, text in page if use == MAIN] for page in pages]
     found = list({tuple(text for _, text in page): page for page in found}.values())
     wrapper: list[tuple] = []
     for number, page in enumerate(found):
@@ -173,7 +203,7 @@ def infer(pages: list[str]) -> tuple[str, list[str]]:
     notices = []
     for place, texts in wrapper:
         for text, on in texts.items():
-            if on == everywhere:
+            if on == everywhere and not re.match(r"h[1-6]\b", place[-1]):
                 notices.append((place, text))
             for depth in range(1, len(frame(place)) + 1):
                 (shared if on == everywhere else slots)[place[:depth]] += len(text) * on.bit_count()
@@ -189,9 +219,14 @@ def infer(pages: list[str]) -> tuple[str, list[str]]:
     return "/".join(best), [text for place, text in notices if place[: len(best)] == best]
 
 
-def main_text(page: str | None, container: str | None, notices: list[str] | None = None) -> str:
-    """The blocks inside the container, or of the whole page if it has no such container, without notices."""
-    found = [("/".join(place), text) for place, main, text in blocks(page or "") if main]
+def main_text(page: str | None, container: str | None, notices: list[str] | None = None, changing: list[str] | None = None) -> str:
+    """The blocks inside the container, or of the whole page if it has no such container, without notices.
+
+    Doubtful blocks are taken in the places named in ``changing``.
+    """
+    kept = set(changing or ())
+    placed = [("/".join(place), use, text) for place, use, text in blocks(page or "")]
+    found = [(place, text) for place, use, text in placed if use == MAIN or (use == DOUBTFUL and place in kept)]
     inside = [text for place, text in found if container and f"{place}/".startswith(f"{container}/")]
     left_out = set(notices or ())
     return "\n".join(text for text in inside or [text for _, text in found] if text not in left_out)
@@ -210,7 +245,7 @@ def with_templates(pages: DataFrame) -> DataFrame:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """Columns ``host, template, container, notices``, a row for each template of a host.
+    """Columns ``host, template, container, notices, changing``, a row for each template of a host.
 
     Every page has a template here; each is inferred from at most SAMPLE_PAGES of its pages.
     """
@@ -218,10 +253,11 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     sample = with_templates(pages).drop("url").withColumn("k", F.row_number().over(order)).where(f"k <= {SAMPLE_PAGES}")
 
     def one_template(rows: pd.DataFrame) -> pd.DataFrame:
-        container, notices = infer([x or "" for x in rows.sort_values("k")["html"]])
-        return rows[["host", "template"]].head(1).assign(container=container, notices=[notices])
+        found = [blocks(x or "") for x in rows.sort_values("k")["html"]]
+        container, notices = infer_from_blocks(found)
+        return rows[["host", "template"]].head(1).assign(container=container, notices=[notices], changing=[changing_places(found)])
 
-    return sample.groupBy("host", "template").applyInPandas(one_template, "host string, template long, container string, notices array<string>")
+    return sample.groupBy("host", "template").applyInPandas(one_template, "host string, template long, container string, notices array<string>, changing array<string>")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -235,8 +271,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         wrappers = F.broadcast(wrappers)
 
     @F.arrow_udf("string")
-    def run(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             yield pa.array([main_text(*(x.as_py() for x in row)) for row in zip(*batch, strict=True)], pa.string())
 
-    return with_templates(pages).join(wrappers, ["host", "template"], "left").select("page_id", "url", run("html", "container", "notices").alias("text"))
+    return with_templates(pages).join(wrappers, ["host", "template"], "left").select("page_id", "url", run("html", "container", "notices", "changing").alias("text"))

@@ -189,6 +189,14 @@ def test_notices_on_every_page_are_left_out():
     assert html_extract.infer(versions) == ("article", [])
 
 
+def test_sections_that_only_look_like_notices(spark):
+    page = """<body><article><h1>Title {0}</h1><p title=don't>Text {0} is long enough to be a text.</p><div class="related-work"><p>Others wrote {0}.</p></div>
+      <p class="alert">Mind the gap {0}.</p><div class="notice"><p>We moved.</p></div><div class="related"><a href="/x">Story next to {0}</a></div><h2>Conclusion</h2><p>End {0}</p></article>"""
+    rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(5)]
+    got = {r.page_id: r.text for r in html_extract.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Title {i}\nText {i} is long enough to be a text.\nOthers wrote {i}.\nMind the gap {i}.\nConclusion\nEnd {i}" for i in range(5)}
+
+
 def test_personal_data(spark):
     # Made up: addresses, numbers and tokens that belong to nobody.
     text = "é a.b@c.example 1.2.3.256 10.0.0.1 or 4111 1111-11111111 and +49 (30) 1234567, 1234567890123456"
