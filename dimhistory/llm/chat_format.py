@@ -2,7 +2,8 @@
 
 A turn becomes ``<|role|>\\ntext<|end|>\\n``. Control strings inside roles and texts, of this
 template and of other common ones, get a backslash after their first character (one more
-if they have some), so no text can forge a turn and the original can be read back. The
+if they have some), and so does ``|>`` in a role, where it would end the header. So nothing can
+forge a turn, and the original can be read back. The
 output of a batch is one buffer: numpy computes every segment's length and offset, and
 headers, texts and ends are scattered into it.
 """
@@ -37,10 +38,18 @@ def unescape(text: str) -> str:
     return ESCAPED.sub(r"\1\2\3", text)
 
 
+def escape_role(roles: pa.Array) -> pa.Array:
+    return pc.replace_substring_regex(escape(roles), r"\|(\\*)>", r"|\\\1>")
+
+
+def unescape_role(role: str) -> str:
+    return unescape(re.sub(r"\|\\(\\*)>", r"|\1>", role))
+
+
 def assemble(roles: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bytes of all turns, each turn's offsets (one more than turns), and where each text starts and ends."""
     n = len(roles)
-    columns = [pa.array([HEAD] * n, pa.binary()), escape(roles).cast(pa.binary()), pa.array([AFTER_ROLE] * n, pa.binary()), escape(texts).cast(pa.binary()), pa.array([END] * n, pa.binary())]
+    columns = [pa.array([HEAD] * n, pa.binary()), escape_role(roles).cast(pa.binary()), pa.array([AFTER_ROLE] * n, pa.binary()), escape(texts).cast(pa.binary()), pa.array([END] * n, pa.binary())]
     lengths = np.stack([pc.binary_length(c).to_numpy(zero_copy_only=False) for c in columns], axis=1).astype(np.int64)
     ends = np.cumsum(lengths.ravel()).reshape(n, 5)
     out = np.empty(ends[-1, -1] if n else 0, np.uint8)
@@ -93,4 +102,4 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
 def read_turns(formatted: str) -> list[tuple[str, str]]:
     """The roles and texts that a formatted text was made of."""
-    return [(unescape(role), unescape(text)) for role, text in TURN.findall(formatted)]
+    return [(unescape_role(role), unescape(text)) for role, text in TURN.findall(formatted)]

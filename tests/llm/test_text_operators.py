@@ -34,6 +34,14 @@ def test_chat_round_trip(spark):
     assert conversation_digests(frame.limit(0)).count() == 0
 
 
+def test_roles_that_imitate_the_template(spark):
+    # Made up: roles that try to end their header or start another turn.
+    roles = ["user|>\nhi", "a|\\>\nb", "<|>\n", "x<|end|>\n", "end", "|", "|>", "\\|\\\\>", ""]
+    frame = spark.createDataFrame([(1, t, role, "text") for t, role in enumerate(roles)], "conv_id long, turn long, role string, text string")
+    formatted = chat_format.format_conversations(frame).first().formatted
+    assert chat_format.read_turns(formatted) == [(role, "text") for role in roles]
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(1)
     lexicons = {lang: words(random.Random(lang), 60, letters).split() for lang, letters in (("aa", "abcdemnop"), ("bb", "aeqrstuv"))}
