@@ -56,9 +56,13 @@ def _near_repeats(lines: DataFrame, edits: int) -> DataFrame:
     """Hashes ``h, g`` of the lines within ``edits`` edits of a different line that comes earlier."""
     keys, own = keys_of(F.col("line"), edits)
     # Of each line 32 bits tell it from the others: these rows are the largest shuffle.
-    shared = lines.select(F.hash("line").alias("h"), F.explode(F.array(*keys)).alias("key")).groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low <> high").select("key").checkpoint()
+    keyed = lines.select(F.hash("line").alias("h"), F.explode(F.array(*keys)).alias("key"))
+    shared = keyed.groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low <> high").select("key").checkpoint()
     if shared.count() <= BROADCAST_KEYS:
         shared = F.broadcast(shared)
+    else:  # Only hashes meet the keys by shuffle; a text would be moved once for each key of its line.
+        met = lines.select("h", F.explode(F.array(*keys)).alias("key")).join(shared, "key", "left_semi").select("h").distinct()
+        lines = lines.join(met, "h", "left_semi")
     # One row for each line, whatever the number of its shared keys, so its text is moved and stored once.
     found = (
         lines.select("doc_id", "pos", "h", "g", "line", F.posexplode(F.array(*keys)).alias("number", "key")).join(shared, "key", "left_semi")

@@ -63,6 +63,25 @@ def test_equals_brute_force(spark):
     assert got == expected(docs)
 
 
+def test_equals_brute_force_with_keys_joined_by_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BROADCAST_KEYS", 0)
+    docs = made_up_documents(5)
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.dedup_lines(frame).collect()} == expected(docs)
+
+
+def test_many_shared_keys_do_not_multiply_the_texts(spark, monkeypatch):
+    """Texts that meet no other line are not moved once for each key, even if the keys are too many to broadcast."""
+    monkeypatch.setattr(line_dedup, "BROADCAST_KEYS", -1)
+    frame = spark.createDataFrame([(1, "one line that is all alone here"), (2, "another text without a match")], "doc_id long, text string")
+    joined = []
+    join = type(frame).join
+    monkeypatch.setattr(type(frame), "join", lambda self, other, on=None, how=None: joined.append((self.columns, on)) or join(self, other, on, how))
+    line_dedup.repeated_lines(frame)
+    first = next(columns for columns, on in joined if on == "key")
+    assert "line" not in first
+
+
 def test_copies_are_found_though_their_lines_go(spark):
     notice = "this notice stands under every text here, and it is longer than some of them"
     text = "\n".join(f"line number {i} of a text with nothing else in it" * 2 for i in range(1000, 9000, 977))
