@@ -55,9 +55,9 @@ def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 def _near_repeats(lines: DataFrame, edits: int) -> DataFrame:
     """Hashes ``h, g`` of the lines within ``edits`` edits of a different line that comes earlier."""
     keys, own = keys_of(F.col("line"), edits)
-    # Of each line 32 bits tell it from the others: these rows are the largest shuffle.
-    keyed = lines.select(F.hash("line").alias("h"), F.explode(F.array(*keys)).alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low <> high").select("key").checkpoint()
+    # Of each line 32 bits tell it from the others: these rows are the largest shuffle. A key matters only as some line's own segment.
+    keyed = lines.select(F.hash("line").alias("h"), F.posexplode(F.array(*keys)).alias("number", "key"))
+    shared = keyed.groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high"), F.max(F.col("number").isin(own)).alias("own")).where("low <> high and own").select("key").checkpoint()
     if shared.count() <= BROADCAST_KEYS:
         shared = F.broadcast(shared)
     else:  # Only hashes meet the keys by shuffle; a text would be moved once for each key of its line.
