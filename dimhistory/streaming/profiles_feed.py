@@ -1,7 +1,7 @@
 """Applies the profile change stream to the current profile table.
 
-Each micro-batch's changes compete with the stored records by
-(updated_at, change_id); deletes stay stored as tombstones so a late, older
+Each micro-batch adds its latest changes to the stored records, and they compete by
+(updated_at, change_id) when the table is read; deletes stay stored as tombstones so a late, older
 change cannot bring a deleted player back. The outcome does not depend on batch
 sizes or arrival order.
 """
@@ -11,15 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from dimhistory.plans.profiles import STORED_SCHEMA, current_view, upsert
+from dimhistory.plans.profiles import STORED_SCHEMA, current_view, latest_changes, upsert
 from dimhistory.sources import PLAYER_PROFILES_SCHEMA
-from dimhistory.streaming.buckets import read_buckets, touched_buckets, write_buckets
+from dimhistory.streaming.buckets import add_to_buckets, read_buckets
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str) -> None:
-    touched = touched_buckets(batch)
-    if touched:
-        write_buckets(spark, upsert(read_buckets(spark, table, STORED_SCHEMA, batch_id, touched), batch), table, batch_id, touched)
+    add_to_buckets(spark, upsert(None, batch), table, STORED_SCHEMA, batch_id, latest_changes)
 
 
 def start_profile_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
@@ -38,4 +36,4 @@ def start_profile_stream(spark: SparkSession, landing: str, table: str, checkpoi
 
 
 def current_profiles(spark: SparkSession, table: str) -> DataFrame:
-    return current_view(read_buckets(spark, table, STORED_SCHEMA))
+    return current_view(latest_changes(read_buckets(spark, table, STORED_SCHEMA)))
