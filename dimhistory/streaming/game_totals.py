@@ -1,9 +1,9 @@
 """Running season totals per player from the box-score stream.
 
-Lines are stored by batch and by bucket of their player, whatever the order in which files
+Lines are stored by batch and season, whatever the order in which files
 land. Lines that arrive more than seven days after their event go to the late table and never
-count. A batch then renews the totals of the buckets it touches, from one copy of each log_id in
-them; a watermark would instead drop the lines of files that land out of order.
+count. A batch then renews the totals of the seasons it has lines of, from one copy of each log_id in
+them; those of other seasons stay as stored. A watermark would instead drop the lines of files that land out of order.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dimhistory.plans.games import GAME_COLUMNS, too_late
 from dimhistory.sources import GAME_LOGS_SCHEMA
-from dimhistory.streaming.buckets import BUCKET, bucket_of, read_buckets, touched_buckets, write_buckets
+from dimhistory.streaming.buckets import bucket_of, read_buckets, touched_buckets, write_buckets
 
 LATE_COLUMNS = [*GAME_COLUMNS, "delay_seconds"]
 
@@ -43,9 +43,11 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str)
     counted = lines.where(~too_late())
     touched = touched_buckets(counted)
     if touched:
-        counted.withColumn(BUCKET, bucket_of()).repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(f"{root}/counted/batch={batch_id}")
-        so_far = spark.read.parquet(f"{root}/counted").where((F.col("batch") <= batch_id) & F.col(BUCKET).isin(touched))
-        write_buckets(spark, season_totals(so_far), f"{root}/totals", batch_id, touched)
+        seasons = [r[0] for r in counted.select("season").distinct().collect()]  # a few in each batch
+        counted.write.mode("overwrite").partitionBy("season").parquet(f"{root}/counted/batch={batch_id}")
+        so_far = spark.read.parquet(f"{root}/counted").where((F.col("batch") <= batch_id) & F.col("season").isin(seasons) & bucket_of().isin(touched))
+        others = read_buckets(spark, f"{root}/totals", TOTALS_SCHEMA, batch_id, touched).where(~F.col("season").isin(seasons))
+        write_buckets(spark, others.unionByName(season_totals(so_far)), f"{root}/totals", batch_id, touched)
     lines.unpersist()
 
 
