@@ -38,6 +38,33 @@ def test_season_batches_in_any_order_and_twice(spark):
     assert len(stored_partitions(spark, f"{tables.version(2022)}/batch=2", buckets.BUCKET)) == 1
 
 
+def test_many_batches_leave_few_parts(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "PARTS", 2)
+    changes = read_source(spark, sf_dir("sf0.001"), "player_profiles")
+    path = new_work_dir(spark, "test_profile_parts")
+    for batch_id in range(4):
+        profiles_feed.apply_batch(spark, changes.where(F.col("change_id") % 4 == batch_id), batch_id, path)
+    assert max(map(len, buckets._state(spark, path, 4).values())) == 2
+    assert rows(profiles_feed.current_profiles(spark, path)) == rows(current_view(upsert(None, changes)))
+
+
+def test_a_batch_does_not_write_stored_rows_again(spark):
+    raw = read_source(spark, sf_dir("sf0.001"), "player_seasons").where("season >= 2005")
+    tables = season_feed.SeasonFeedTables(new_work_dir(spark, "test_added_rows"))
+    for batch_id, part in enumerate((raw.where("season < 2020"), raw.where("season >= 2020"))):
+        season_feed.apply_batch(spark, part, batch_id, tables, snapshots=False, history=False)
+    assert spark.read.parquet(f"{tables.winners}/batch=1").agg(F.min("season")).first()[0] == 2020
+
+
+def test_game_batch_keeps_totals_of_other_seasons(spark):
+    lines = read_source(spark, sf_dir("sf0.001"), "game_logs")
+    root = new_work_dir(spark, "test_game_seasons")
+    for batch_id, part in enumerate((lines.where("season <= 2020"), lines.where("season >= 2020"))):
+        game_totals.apply_batch(spark, part, batch_id, root)
+    assert set(stored_partitions(spark, f"{root}/counted/batch=1", "season")) == {2020, 2021, 2022}
+    assert rows(game_totals.totals(spark, root)) == rows(game_totals.season_totals(lines.where(~game_totals.too_late())))
+
+
 def test_profile_batches(spark):
     changes = read_source(spark, sf_dir("sf0.001"), "player_profiles")
     path = new_work_dir(spark, "test_profile_feed")
