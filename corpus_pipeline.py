@@ -26,12 +26,15 @@ def lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates.
 
-    A later copy has lost the lines that it shares, so what it copies shows in the texts as
-    delivered: their fingerprints are compared, of the documents that are left.
+    Texts are compared as delivered, since a later copy has lost the lines that it shares. Those
+    left are compared as they stand now, without the repeated lines that may have set them apart.
     """
-    delivered = table(spark, source_dir, "documents").select("doc_id", simhash_dedup.fingerprint("text").alias("fingerprint"))
-    groups = simhash_dedup.near_duplicate_groups(delivered.join(docs.select("doc_id"), "doc_id", "left_semi"), fingerprints="fingerprint")
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    left = docs.select("doc_id")
+    for texts in (table(spark, source_dir, "documents"), docs):
+        prints = texts.select("doc_id", simhash_dedup.fingerprint("text").alias("fingerprint"))
+        groups = simhash_dedup.near_duplicate_groups(prints.join(left, "doc_id", "left_semi"), fingerprints="fingerprint")
+        left = groups.where("doc_id = component_id").select("doc_id")
+    return docs.join(left, "doc_id", "left_semi").select(*docs.columns)
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -98,6 +98,16 @@ def test_copies_are_found_though_their_lines_go(spark):
     assert {r.doc_id: r.text for r in kept.collect()} == {1: docs[0][1], 2: f"{text}\nshort end", 5: "a short text of its own"}
 
 
+def test_texts_that_are_alike_without_repeated_lines_are_near_duplicates(spark):
+    body = " ".join(f"word{i}" for i in range(60))
+    frames = [" ".join(f"{name}{i}" for i in range(90)) for name in ("menu", "notice")]
+    folder = new_work_dir(spark, "test_cleaned")
+    delivered = [(k, f"{frame}\n{body}") for k, frame in enumerate(frames)] + [(2, "a text of its own, with words that no other has")]
+    spark.createDataFrame(delivered, "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    cleaned = spark.createDataFrame([(0, body), (1, body), delivered[2]], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.near_duplicates(spark, cleaned, folder).collect()} == {0, 2}
+
+
 def test_empty_table(spark):
     frame = spark.createDataFrame([], "doc_id long, text string")
     assert line_dedup.dedup_lines(frame).count() == 0
