@@ -60,6 +60,21 @@ def test_compaction_keeps_rows_and_repeats_without_writing(spark):
     assert all(r.files_after == 1 for r in split.collect())
 
 
+def test_compaction_moves_no_rows_between_tasks(spark, monkeypatch):
+    path, schema, rows = small_files(spark)
+    written = []
+
+    def write(df, *args, **options):
+        written.append(df._jdf.queryExecution().executedPlan().toString())
+        store(df, *args, **options)
+
+    store = rewrite.write_period
+    monkeypatch.setattr(rewrite, "write_period", write)
+    assert all(r.files_after == 1 for r in compact(spark, path, schema, "p").collect())
+    assert len(written) == 2 and not any(step in plan for plan in written for step in ("Exchange", "Sort"))
+    assert Counter(map(str, rewrite.read_whole(spark, path, schema, "p").collect())) == rows
+
+
 def test_stopped_compaction_leaves_every_partition_readable(spark, monkeypatch):
     path, schema, rows = small_files(spark)
     with monkeypatch.context() as m:
