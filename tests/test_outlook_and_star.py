@@ -44,6 +44,12 @@ def test_outlook_uses_only_what_was_known(spark, scale):
     assert max(got) <= 2020
 
 
+def test_outlook_lays_out_seasons_last(spark):
+    raw, changes = (read_source(spark, sf_dir("sf0.001"), t) for t in ("player_seasons", "player_profiles"))
+    after, _ = outlook.season_outlook(raw, changes)._jdf.queryExecution().executedPlan().toString().split("Generate", 1)
+    assert not any(step in after for step in ("Sort", "Exchange", "Join"))
+
+
 def test_outlook_of_empty_tables(spark):
     raw, changes = (read_source(spark, sf_dir("sf0.001"), t).limit(0) for t in ("player_seasons", "player_profiles"))
     assert outlook.season_outlook(raw, changes).count() == 0
