@@ -33,17 +33,19 @@ def history_as_known(raw: DataFrame, as_of: int = LAST_SEASON) -> DataFrame:
     changed = loads.withColumn("tier", tier).withColumn("kept", F.lag("tier").over(w).eqNullSafe(F.col("tier")))
     known = changed.where("not kept").select(*FACT_KEY, "pts", F.col("loaded_at").alias("since"), F.lead("loaded_at").over(w).alias("until"))
     # A player's load times are few: one for each season, and one for each change of class.
+    # Until the end they stand as numbers in this order, so that the many runs carry no times.
     every = known.withColumn("times", F.array_sort(F.collect_set("since").over(Window.partitionBy("player_id"))))
-    later = F.filter("times", lambda t: (t >= F.col("since")) & (F.col("until").isNull() | (t < F.col("until"))))
-    states = every.select("player_id", "season", "pts", F.explode(later).alias("known_from"))
-    runs = scd2_from_facts(states, replace(PLAYER_SPEC, keys=("player_id", "known_from")), FIRST_SEASON, as_of)
-    times = known.groupBy("player_id").agg(F.array_sort(F.collect_set("since")).alias("times"))
-    placed = runs.join(times, "player_id").withColumn("at", F.array_position("times", F.col("known_from")))
+    place = lambda time: F.array_position("times", F.col(time)).cast("int")
+    end = F.when(F.col("until").isNull(), F.size("times")).otherwise(place("until") - 1)
+    states = every.select("player_id", "season", "pts", F.explode(F.sequence(place("since"), end)).alias("at"))
+    runs = scd2_from_facts(states, replace(PLAYER_SPEC, keys=("player_id", "at")), FIRST_SEASON, as_of)
     # A run that stays from one load to the next keeps the difference between its place and its count.
     order = Window.partitionBy("player_id", *RUN).orderBy("at")
-    spans = placed.withColumn("stay", F.col("at") - F.row_number().over(order)).groupBy("player_id", *RUN, "stay").agg(
-        F.min("known_from").alias("known_from"), F.max("at").alias("last"), F.first("times").alias("times"))
-    return spans.select("player_id", *RUN, "known_from", F.try_element_at("times", (F.col("last") + 1).cast("int")).alias("known_to"))
+    spans = runs.withColumn("stay", F.col("at") - F.row_number().over(order)).groupBy("player_id", *RUN, "stay").agg(
+        F.min("at").alias("first"), F.max("at").alias("last"))
+    times = known.groupBy("player_id").agg(F.array_sort(F.collect_set("since")).alias("times"))
+    return spans.join(times, "player_id").select(
+        "player_id", *RUN, F.element_at("times", F.col("first")).alias("known_from"), F.try_element_at("times", F.col("last") + 1).alias("known_to"))
 
 
 def players_scd_as_known(spark: SparkSession, source_dir: str) -> DataFrame:

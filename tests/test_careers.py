@@ -21,6 +21,12 @@ from tests.conftest import sf_dir
 SCALES = ["sf0.001", "odd"]
 
 
+def test_runs_carry_no_load_times(spark):
+    known = bitemporal.players_scd_as_known(spark, sf_dir("sf0.001"))
+    after, _ = known._jdf.queryExecution().executedPlan().toString().split("Join", 1)
+    assert "Window" not in after and "Aggregate" not in after  # the times come last, to finished spans
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_history_as_known(spark, scale):
     raw = read_source(spark, sf_dir(scale), "player_seasons").cache()
