@@ -172,7 +172,8 @@ def career_shape(snapshot: DataFrame, points: int = 5) -> DataFrame:
 def player_career_clusters(spark: SparkSession, source_dir: str, k: int = 5, seed: int = 7) -> DataFrame:
     """Clusters the 2022 players by the shape of their whole points history."""
     snap = snapshot_of(season_facts_frame(spark, source_dir), LAST_SEASON)
-    shapes = career_shape(snap)
+    # Stored once: the fit reads them several times, and the scoring once more.
+    shapes = career_shape(snap).checkpoint()
     feats = [c for c in shapes.columns if c.startswith("shape_")] + ["peak_position", "career_length"]
     assembler = VectorAssembler(inputCols=feats, outputCol="features")
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(assembler.transform(shapes))

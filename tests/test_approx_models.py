@@ -59,3 +59,9 @@ def test_clusters_cover_every_player_once(spark):
     rows = out.collect()
     assert len({r.player_id for r in rows}) == len(rows)
     assert {r.cluster for r in rows} <= set(range(5))
+
+
+def test_clusters_read_the_feed_once(spark):
+    """Scoring reads the stored career shapes; deriving them again would shuffle the feed again."""
+    plan = models.player_career_clusters(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "FileScan" not in plan
