@@ -146,6 +146,13 @@ def test_persons_without_ids(spark):
     assert both >= 0.99 * pairs(r.player_id for r in rows)
 
 
+def test_link_keys_are_not_moved_with_the_lines(spark):
+    """The keys are dropped under the join with the persons, so neither it nor the window after it shuffles them."""
+    linked = identity.link_persons(season_facts_frame(spark, sf_dir("sf0.001")), ["player_id"])
+    plan = linked._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("size(keys") > plan.index("Join LeftOuter")
+
+
 def test_namesakes_and_changed_traits(spark):
     # Invented people: two share a name, one of them changes weight and college, and one line has hardly any data.
     schema = "line int, season int, player_name string, age int, country string, college string, draft_year string, draft_number string, height string, weight string, league_code string, team_code string"
