@@ -15,7 +15,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimhistory.plans.facts import season_facts_frame
@@ -32,8 +32,8 @@ FEATURES = [
 HOLDOUT_FROM = LAST_SEASON - 4
 
 
-def history_features(snapshots: DataFrame) -> DataFrame:
-    """Numeric features of each snapshot from its season array and state."""
+def history_features(snapshots: DataFrame, *keep: Column) -> DataFrame:
+    """Numeric features of each snapshot from its season array and state, and the columns ``keep``."""
     h = F.col("season_stats")
     n = F.size(h)
     last = F.try_element_at(h, F.lit(-1))
@@ -60,16 +60,14 @@ def history_features(snapshots: DataFrame) -> DataFrame:
         recent_mean.alias("recent_pts"),
         (F.element_at(pts, n) - prev_pts).alias("pts_trend"),
         *[(F.col("scoring_class") == F.lit(c)).cast("double").alias(f"is_{c}") for c in CLASSES],
+        *keep,
     )
 
 
 def next_season_examples(snapshots: DataFrame) -> DataFrame:
-    """Each snapshot's features with the next season's active flag and class."""
-    w = Window.partitionBy("player_id").orderBy("current_season")
-    feats = history_features(snapshots)
-    return feats.withColumn("next_active", F.lead("isactive").over(w)).withColumn(
-        "next_class", F.lead("scoring_class").over(w)
-    ).where(F.col("next_class").isNotNull())
+    """Each snapshot's features with the next season's active flag and class; snapshots built with ``upcoming``."""
+    known = snapshots.where(F.col("next_scoring_class").isNotNull())
+    return history_features(known, F.col("next_isactive").alias("next_active"), F.col("next_scoring_class").alias("next_class"))
 
 
 def stored_examples(spark: SparkSession, snapshots: DataFrame) -> DataFrame:
@@ -107,7 +105,7 @@ def class_model(examples: DataFrame):
 
 def holdout_scores(spark: SparkSession, source_dir: str) -> dict:
     """Accuracy on seasons held out from training: AUC for activity, accuracy for class."""
-    examples = stored_examples(spark, build_snapshots(season_facts_frame(spark, source_dir)))
+    examples = stored_examples(spark, build_snapshots(season_facts_frame(spark, source_dir), upcoming=True))
     train = examples.where(F.col("current_season") < HOLDOUT_FROM)
     test = examples.where(F.col("current_season") >= HOLDOUT_FROM)
     act = active_model(train).transform(test.where(F.col("isactive")).withColumn(
@@ -122,7 +120,7 @@ def holdout_scores(spark: SparkSession, source_dir: str) -> dict:
 
 def next_season_active_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trains on every season with a known next season; scores the players active in 2022."""
-    snaps = build_snapshots(season_facts_frame(spark, source_dir))
+    snaps = build_snapshots(season_facts_frame(spark, source_dir), upcoming=True)
     model = active_model(stored_examples(spark, snaps))
     now = history_features(snaps.where((F.col("current_season") == LAST_SEASON) & F.col("isactive")))
     scored = model.transform(now)
@@ -133,7 +131,7 @@ def next_season_active_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def next_season_class_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicts the scoring class that each 2022 player would have in 2023, if playing then."""
-    snaps = build_snapshots(season_facts_frame(spark, source_dir))
+    snaps = build_snapshots(season_facts_frame(spark, source_dir), upcoming=True)
     model = class_model(stored_examples(spark, snaps))
     labels = model.stages[0].labelsArray[0]
     now = history_features(snaps.where(F.col("current_season") == LAST_SEASON))

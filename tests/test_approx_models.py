@@ -3,6 +3,8 @@
 import bisect
 
 from dimhistory.plans import approx, models
+from dimhistory.plans.facts import season_facts_frame
+from dimhistory.plans.snapshots import build_snapshots
 from dimhistory.plans.sql import expected_sql
 
 from tests.conftest import sf_dir
@@ -54,6 +56,16 @@ def test_models_beat_their_baselines_on_held_out_seasons(spark):
     assert scores["active_auc"] > 0.5
 
 
+def test_examples_hold_the_next_season_without_sorting_snapshots(spark):
+    facts = season_facts_frame(spark, sf_dir("sf0.001"))
+    state = {(r.player_id, r.current_season): (r.isactive, r.scoring_class) for r in build_snapshots(facts).collect()}
+    examples = models.next_season_examples(build_snapshots(facts, upcoming=True))
+    got = {(r.player_id, r.current_season): (r.next_active, r.next_class) for r in examples.collect()}
+    assert got == {(p, s): state[p, s + 1] for p, s in state if (p, s + 1) in state}
+    plan = examples._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan[: plan.index("Generate")]
+
+
 def test_clusters_cover_every_player_once(spark):
     out = models.player_career_clusters(spark, sf_dir("sf0.001"))
     rows = out.collect()
