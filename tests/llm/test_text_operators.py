@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from dimhistory.llm import byte_pairs, chat_format, decontaminate, html_extract, language_id, personal_data, quality_rules, simhash_dedup, suffix_dedup
+from dimhistory.session import new_work_dir
 from dimhistory.llm.chat_digests import conversation_digests
 from dimhistory.operators.components import connected_components
 
@@ -67,6 +68,20 @@ def test_repeated_strings(spark):
     assert suffix_dedup.remove_repeated_strings(spark.createDataFrame([], TEXTS)).count() == 0
 
 
+def test_repeated_strings_shuffle_the_texts_once(spark):
+    passage, limit = words(random.Random(3), 200), "spark.sql.autoBroadcastJoinThreshold"
+    path = new_work_dir(spark, "test_texts")
+    spark.createDataFrame([(0, passage), (1, "x" + passage), (None, "y")], TEXTS).write.parquet(path)
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as with tables too large for a broadcast
+    try:
+        found = suffix_dedup.remove_repeated_strings(spark.read.parquet(path))
+        assert {r.doc_id: bytes(r.kept) for r in found.collect()} == {0: b"", 1: b"x", None: b"y"}
+        assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_quality_measures_and_guarantee(spark):
     rng = random.Random(3)
     good = [(i, words(rng, 80), "en") for i in range(400)]
