@@ -115,6 +115,28 @@ def scd2_from_facts(facts: DataFrame, spec: DimensionSpec, start: int, as_of: in
     return runs.select(*spec.keys, F.inline(both)).withColumn(spec.version_col, F.lit(as_of).cast("int"))
 
 
+def scd2_attributes_from_facts(facts: DataFrame, spec: DimensionSpec, tracked, start: int, as_of: int) -> DataFrame:
+    """The runs of carried-forward attributes through ``as_of``, straight from the facts since ``start``.
+
+    Equals a backfill of the facts' snapshots, but builds no snapshots: they have no gaps, and an
+    attribute changes only with a fact, so a run lasts until the next fact that changes one.
+    Facts are unique by key and period.
+    """
+    p = spec.period
+    w = Window.partitionBy(*spec.keys).orderBy(p)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    state = facts.where(F.col(p).between(start, as_of)).select(
+        *spec.keys, p, *[F.last(t, ignorenulls=True).over(running).alias(t) for t in tracked]
+    )
+    starts = F.lag(p).over(w).isNull() | differs([F.col(t) for t in tracked], [F.lag(t).over(w) for t in tracked])
+    runs = state.withColumn("_starts", starts).where("_starts")
+    return runs.select(
+        *spec.keys, *tracked, F.col(p).cast("int").alias(spec.start_col),
+        F.coalesce(F.lead(p).over(w) - 1, F.lit(as_of)).cast("int").alias(spec.end_col),
+        F.lit(as_of).cast("int").alias(spec.version_col),
+    )
+
+
 def scd2_open(scd: DataFrame, spec: DimensionSpec, as_of: int) -> DataFrame:
     """Rows of the version with ``end = as_of``: each key's current run."""
     return scd.where(F.col(spec.end_col) == F.lit(as_of))

@@ -19,6 +19,7 @@ from dimhistory.operators.scd2 import (
     assign_streaks,
     flag_changes,
     scd2_as_of,
+    scd2_attributes_from_facts,
     scd2_changed,
     scd2_closed,
     scd2_expand,
@@ -27,7 +28,7 @@ from dimhistory.operators.scd2 import (
     scd2_unchanged,
 )
 from dimhistory.plans.facts import season_facts_frame
-from dimhistory.plans.scd import TRACKED, backfill, history_of, scd_2021_and_2022
+from dimhistory.plans.scd import TRACKED, history_of, scd_2021_and_2022
 from dimhistory.plans.snapshots import SNAPSHOT_COLUMNS, build_snapshots, snapshot_of
 from dimhistory.spec import FIRST_SEASON, LAST_SEASON, PLAYER_SPEC, SCORING_TIERS
 
@@ -183,8 +184,8 @@ def scd_version_diff(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def players_scd_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type 2 history of (college, country) per player through 2022."""
-    snaps = build_snapshots(season_facts_frame(spark, source_dir))
-    return backfill(snaps, LAST_SEASON, ["college", "country"])
+    facts = season_facts_frame(spark, source_dir)
+    return scd2_attributes_from_facts(facts, PLAYER_SPEC, ["college", "country"], FIRST_SEASON, LAST_SEASON)
 
 
 def longest_active_run(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Plan shape: no Python in the dimension plans, no nested loops, one shuffle by player."""
 
 from dimhistory.operators.cumulative import cumulate_range
-from dimhistory.operators.scd2 import scd2_backfill, scd2_merge
+from dimhistory.operators.scd2 import scd2_attributes_from_facts, scd2_backfill, scd2_merge
+from dimhistory.plans.dimension import players_scd_attributes
 
+from tests.conftest import sf_dir
 from tests.fixtures import GOLDEN_SPEC as SPEC, golden_facts
 
 
@@ -24,3 +26,13 @@ def test_merge_is_one_equi_join(spark):
     plan = _plan(scd2_merge(v, snaps, SPEC, ["tier", "is_active"], 2000))
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
     assert "Python" not in plan
+
+
+def test_attribute_history_lays_out_no_snapshots(spark):
+    assert "Generate" not in _plan(players_scd_attributes(spark, sf_dir("sf0.001")))
+    facts, tracked = golden_facts(spark), ["college", "country"]
+    for as_of in (1996, 1999, 2003):
+        want = scd2_backfill(cumulate_range(facts, SPEC, 1996, as_of), SPEC, tracked, as_of)
+        got = scd2_attributes_from_facts(facts, SPEC, tracked, 1996, as_of)
+        assert got.dtypes == want.dtypes
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
