@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from dimhistory.operators import neighbours
 from dimhistory.operators.neighbours import CellTree, closest
 from dimhistory.plans import comparables
 from dimhistory.plans.facts import season_facts_frame
@@ -53,3 +54,14 @@ def test_cells():
     query, point, distance = closest(np.zeros((2, 6)), points, np.arange(4500)[::-1], 3)
     assert (query.tolist(), point.tolist(), distance.tolist()) == ([0] * 3 + [1] * 3, [4499, 4498, 4497] * 2, [0.0] * 6)
     assert CellTree.fit(np.empty((0, 3)), 10).cell(np.ones((2, 3))).tolist() == [0, 0]
+
+
+def test_closest_in_blocks_of_queries(monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 100)  # a few queries at a time
+    rng = np.random.default_rng(2)
+    points, queries, ids = rng.integers(0, 4, (30, 3)) / 10, rng.integers(0, 4, (50, 3)) / 10, rng.permutation(30)
+    for n in (1, 5, 40):
+        want = [sorted((np.sqrt(((p - q) ** 2).sum()), i) for p, i in zip(points, ids))[:n] for q in queries]
+        query, point, distance = closest(queries, points, ids, n)
+        assert query.tolist() == [k for k, found in enumerate(want) for _ in found]
+        assert list(zip(distance, ids[point])) == [pair for found in want for pair in found]
